@@ -1,0 +1,341 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is an independent statement of one job's result over the landed
+tables registered as views under their table names; the tests run it in DuckDB
+and compare it with the Spark job.  Shared building blocks come first.
+"""
+
+# Valid telemetry records, one per (topic_partition, msg_offset), with typed fields.
+VALID_READINGS_CTE = r"""
+rec AS (
+  SELECT * FROM reading_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY broker_time) = 1
+), j AS (
+  SELECT *, CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS complete
+  FROM rec
+), typed AS (
+  SELECT *,
+    CASE WHEN complete AND json_type(msg_value, '$.sensor_id') = 'VARCHAR'
+         THEN json_extract_string(msg_value, '$.sensor_id') END AS sid,
+    CASE WHEN NOT complete THEN NULL
+         WHEN json_type(msg_value, '$.timestamp') = 'VARCHAR' THEN
+           CASE WHEN regexp_full_match(json_extract_string(msg_value, '$.timestamp'),
+                                       '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(json_extract_string(msg_value, '$.timestamp'), '%d/%m/%Y %H:%M:%S') END
+         WHEN json_type(msg_value, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN make_timestamp(CAST(round(CAST(json_extract_string(msg_value, '$.timestamp') AS DOUBLE) * 1000000) AS BIGINT))
+    END AS rt
+  FROM j
+), valid AS (
+  SELECT topic_partition, msg_offset, msg_key, broker_time, sid AS sensor_id, rt AS reading_time,
+    TRY_CAST(json_extract_string(msg_value, '$.traffic_volume') AS INTEGER) AS traffic_volume,
+    TRY_CAST(json_extract_string(msg_value, '$.avg_vehicle_speed') AS DOUBLE) AS avg_vehicle_speed,
+    TRY_CAST(json_extract_string(msg_value, '$.vehicle_breakdown.cars') AS INTEGER) AS cars,
+    TRY_CAST(json_extract_string(msg_value, '$.vehicle_breakdown.trucks') AS INTEGER) AS trucks,
+    TRY_CAST(json_extract_string(msg_value, '$.vehicle_breakdown.bikes') AS INTEGER) AS bikes,
+    json_extract_string(msg_value, '$.road_status.accident_reported') = 'true' AS accident_reported
+  FROM typed WHERE complete AND sid IS NOT NULL AND sid <> '' AND rt IS NOT NULL
+), win AS (
+  SELECT *, time_bucket(INTERVAL 28 SECOND, reading_time, TIMESTAMP '1970-01-01') AS ws
+  FROM valid
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY sensor_id, ws) AS n_raw,
+         row_number() OVER (PARTITION BY sensor_id, ws
+                            ORDER BY reading_time DESC, topic_partition DESC, msg_offset DESC) AS rk
+  FROM win
+)
+"""
+
+WINDOW_END_TEXT = "CAST(epoch_ms(ws) + 28000 AS VARCHAR)"
+
+WINDOW_COUNTS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT sensor_id, {WINDOW_END_TEXT} AS window_end, count(*) AS n_raw FROM win GROUP BY sensor_id, ws
+"""
+
+WINDOW_LAST_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT sensor_id, {WINDOW_END_TEXT} AS window_end, traffic_volume AS last_volume,
+       strftime(reading_time, '%d/%m/%Y %H:%M:%S') AS last_time
+FROM counted WHERE rk = 1
+"""
+
+WINDOW_LATEST5_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT sensor_id, {WINDOW_END_TEXT} AS window_end, CAST(rk AS INTEGER) AS rank_from_newest,
+       topic_partition, msg_offset
+FROM counted WHERE rk <= 5
+"""
+
+# Slot s (1..5) of a kept window holds the record ranked from the newest
+# max(least(n,5) - s + 1, 1): the oldest of the newest five first, the newest repeated.
+WINDOW_PAD_TRIM_SQL = f"""
+WITH {VALID_READINGS_CTE}, slots AS (SELECT unnest(range(1, 6)) AS slot)
+SELECT c.sensor_id, {WINDOW_END_TEXT} AS window_end, CAST(s.slot AS INTEGER) AS slot, c.n_raw,
+       c.topic_partition, c.msg_offset
+FROM counted c JOIN slots s ON c.rk = greatest(least(c.n_raw, 5) - s.slot + 1, 1)
+WHERE c.n_raw >= 3
+"""
+
+SKIPPED_WINDOWS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT sensor_id, {WINDOW_END_TEXT} AS window_end, count(*) AS n_raw
+FROM win GROUP BY sensor_id, ws HAVING count(*) < 3
+"""
+
+SENSOR_WINDOW_SUMMARY_SQL = f"""
+WITH {VALID_READINGS_CTE}, wc AS (SELECT sensor_id, ws, count(*) AS n FROM win GROUP BY ALL)
+SELECT sensor_id, CAST(sum(n) AS BIGINT) AS records, count(*) AS windows,
+       count(*) FILTER (WHERE n < 3) AS skipped, count(*) FILTER (WHERE n BETWEEN 3 AND 4) AS padded,
+       count(*) FILTER (WHERE n = 5) AS exact, count(*) FILTER (WHERE n > 5) AS trimmed
+FROM wc GROUP BY sensor_id
+"""
+
+ACCIDENT_WINDOWS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT sensor_id, {WINDOW_END_TEXT} AS window_end, count(*) AS records,
+       count(*) FILTER (WHERE accident_reported) AS accident_records,
+       max(traffic_volume) AS max_volume,
+       min(avg_vehicle_speed) FILTER (WHERE NOT isnan(avg_vehicle_speed)) AS min_speed
+FROM win GROUP BY sensor_id, ws HAVING count(*) FILTER (WHERE accident_reported) > 0
+"""
+
+READING_MESSAGE_REJECTS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT topic_partition, msg_offset, msg_key,
+       CASE WHEN NOT complete THEN 'malformed'
+            WHEN sid IS NULL OR sid = '' THEN 'no_sensor'
+            ELSE 'bad_time' END AS reason
+FROM typed WHERE NOT complete OR sid IS NULL OR sid = '' OR rt IS NULL
+"""
+
+LANDED_DUPLICATES_SQL = """
+SELECT topic_partition, msg_offset, any_value(msg_key) AS msg_key, count(*) AS copies
+FROM reading_messages GROUP BY topic_partition, msg_offset HAVING count(*) >= 2
+"""
+
+READING_RESENDS_SQL = """
+WITH rec AS (SELECT DISTINCT msg_key, msg_value, topic_partition, msg_offset, broker_time FROM reading_messages)
+SELECT msg_key, msg_value, count(*) AS copies, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset, min(broker_time) AS first_broker_time,
+       max(broker_time) AS last_broker_time
+FROM rec GROUP BY msg_key, msg_value HAVING count(*) >= 2
+"""
+
+PARTITION_KEY_SPREAD_SQL = """
+WITH rec AS (SELECT DISTINCT msg_key, topic_partition, msg_offset, broker_time FROM reading_messages)
+SELECT msg_key, count(DISTINCT topic_partition) AS partitions, count(*) AS records,
+       min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM rec GROUP BY msg_key
+"""
+
+SENSOR_READING_GAPS_SQL = f"""
+WITH {VALID_READINGS_CTE}, t AS (SELECT DISTINCT sensor_id, reading_time FROM valid),
+p AS (SELECT sensor_id, lag(reading_time) OVER (PARTITION BY sensor_id ORDER BY reading_time) AS gap_start,
+             reading_time AS gap_end FROM t)
+SELECT sensor_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s
+FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 15
+"""
+
+SCALER_FIT_SQL = f"""
+WITH {VALID_READINGS_CTE}, f AS (
+  SELECT 0 AS feature_pos, 'traffic_volume' AS feature, CAST(traffic_volume AS DOUBLE) AS x FROM valid
+  UNION ALL SELECT 1, 'avg_vehicle_speed', avg_vehicle_speed FROM valid
+  UNION ALL SELECT 2, 'vehicle_count_cars', CAST(cars AS DOUBLE) FROM valid
+  UNION ALL SELECT 3, 'vehicle_count_trucks', CAST(trucks AS DOUBLE) FROM valid
+  UNION ALL SELECT 4, 'vehicle_count_bikes', CAST(bikes AS DOUBLE) FROM valid)
+SELECT CAST(feature_pos AS INTEGER) AS feature_pos, feature, avg(x) AS mean,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM f WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY feature_pos, feature
+"""
+
+# Landed prediction records that are complete JSON objects, one per (topic_partition, msg_offset).
+PREDICTIONS_CTE = r"""
+prec AS (
+  SELECT * FROM prediction_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY broker_time) = 1
+), pj AS (
+  SELECT *, CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS complete
+  FROM prec
+), pred AS (
+  SELECT topic_partition, msg_offset, msg_key, broker_time,
+    json_extract_string(msg_value, '$.sensor_id') AS sensor_id,
+    json_extract_string(msg_value, '$.window_end') AS window_end,
+    json_extract_string(msg_value, '$.prediction') AS prediction,
+    CASE WHEN json_type(msg_value, '$.label') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract_string(msg_value, '$.label') AS INTEGER) END AS label
+  FROM pj WHERE complete
+)
+"""
+
+LATEST_SENSOR_STATUS_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT sensor_id, label, prediction, window_end, broker_time FROM pred
+WHERE sensor_id <> '' AND label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY broker_time DESC, msg_offset DESC) = 1
+"""
+
+PREDICTION_DEDUPE_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT sensor_id, window_end, topic_partition, msg_offset, label,
+       count(*) OVER (PARTITION BY sensor_id, window_end) AS copies
+FROM pred WHERE sensor_id <> '' AND window_end IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id, window_end ORDER BY broker_time DESC, msg_offset DESC) = 1
+"""
+
+STATUS_TEXT_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT topic_partition, msg_offset, coalesce(label, -1) AS label,
+       CASE coalesce(label, -1) WHEN 0 THEN 'Thông thoáng' WHEN 1 THEN 'Bình thường'
+            WHEN 2 THEN 'TẮC NGHẼN' ELSE 'Unknown' END AS status
+FROM pred
+"""
+
+STATUS_COLOUR_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT topic_partition, msg_offset, label,
+       CASE label WHEN 0 THEN '#00FF00' WHEN 1 THEN '#FFA500' WHEN 2 THEN '#FF0000'
+            ELSE '#0000FF' END AS colour
+FROM pred
+"""
+
+PREDICTION_WINDOWS_CTE = f"""
+{PREDICTIONS_CTE}, pw AS (
+  SELECT sensor_id, window_end, label, make_timestamp(CAST(window_end AS BIGINT) * 1000) AS wt FROM pred
+  WHERE sensor_id <> '' AND window_end IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, window_end ORDER BY broker_time DESC, msg_offset DESC) = 1
+), pwk AS (SELECT * FROM pw WHERE label IS NOT NULL AND regexp_full_match(window_end, '-?[0-9]+'))
+"""
+
+LABEL_TRANSITIONS_SQL = f"""
+WITH {PREDICTION_WINDOWS_CTE}, t AS (
+  SELECT sensor_id, lag(label) OVER (PARTITION BY sensor_id ORDER BY wt) AS from_label, label AS to_label FROM pwk)
+SELECT sensor_id, from_label, to_label, count(*) AS transitions FROM t
+WHERE from_label IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_LABEL_MIX_SQL = f"""
+WITH {PREDICTION_WINDOWS_CTE}
+SELECT date_trunc('hour', wt) AS hour, label, count(*) AS windows, count(DISTINCT sensor_id) AS sensors
+FROM pwk GROUP BY ALL
+"""
+
+# Roads: features with a usable name merged by exact name, ids by first appearance.
+ROADS_CTE = r"""
+named AS (
+  SELECT feature_no, properties.name AS name, properties.length AS length, geometry.type AS gtype,
+         geometry.coordinates AS coords
+  FROM road_features WHERE properties.name IS NOT NULL AND properties.name <> '' AND properties.name <> 'nan'
+), roads AS (
+  SELECT name, min(feature_no) AS first_feature,
+         sum(CASE WHEN length IS NULL OR isnan(length) THEN 0 ELSE length END) AS total_length,
+         count(*) AS n_features
+  FROM named GROUP BY name
+), ids AS (
+  SELECT *, row_number() OVER (ORDER BY first_feature) - 1 AS ordinal FROM roads
+)
+"""
+
+ROAD_DISSOLVE_SQL = f"""
+WITH {ROADS_CTE}, lines AS (
+  SELECT name,
+         CASE gtype WHEN 'LineString' THEN 1
+                    WHEN 'MultiLineString' THEN json_array_length(coords) ELSE 0 END AS nl,
+         CASE gtype WHEN 'LineString' THEN json_array_length(coords)
+                    WHEN 'MultiLineString' THEN (SELECT sum(json_array_length(x))
+                                                 FROM unnest(CAST(json(coords) AS JSON[])) t(x))
+                    ELSE 0 END AS np
+  FROM named)
+SELECT 'LOC_' || CAST(ordinal AS VARCHAR) AS id, CAST(ordinal AS BIGINT) AS ordinal, i.name,
+       i.total_length, i.n_features, CAST(sum(l.nl) AS BIGINT) AS n_lines,
+       CAST(sum(l.np) AS BIGINT) AS n_points
+FROM ids i JOIN lines l USING (name) GROUP BY ALL
+"""
+
+ROAD_STATUS_SQL = f"""
+WITH {ROADS_CTE}, {PREDICTIONS_CTE}, latest AS (
+  SELECT sensor_id, label FROM pred WHERE sensor_id <> '' AND label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY broker_time DESC, msg_offset DESC) = 1)
+SELECT 'LOC_' || CAST(ordinal AS VARCHAR) AS id, name, label,
+       CASE label WHEN 0 THEN '#00FF00' WHEN 1 THEN '#FFA500' WHEN 2 THEN '#FF0000'
+            ELSE '#0000FF' END AS colour
+FROM ids JOIN latest ON latest.sensor_id = 'LOC_' || CAST(ordinal AS VARCHAR)
+"""
+
+UNMATCHED_SENSORS_SQL = f"""
+WITH {ROADS_CTE}, {PREDICTIONS_CTE}
+SELECT sensor_id, count(*) AS messages FROM pred
+WHERE sensor_id <> '' AND sensor_id NOT IN (SELECT 'LOC_' || CAST(ordinal AS VARCHAR) FROM ids)
+GROUP BY sensor_id
+"""
+
+# Telemetry CSV lines: converted values and the first failing column.
+LINES_CTE = r"""
+conv AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(timestamp, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+         THEN try_strptime(timestamp, '%d/%m/%Y %H:%M') END AS t,
+    regexp_full_match(traffic_volume, '\s*[+-]?[0-9]+\s*') AS ok_volume,
+    TRY_CAST(trim(avg_vehicle_speed) AS DOUBLE) IS NOT NULL AS ok_speed,
+    regexp_full_match(vehicle_count_cars, '\s*[+-]?[0-9]+\s*') AS ok_cars,
+    regexp_full_match(vehicle_count_trucks, '\s*[+-]?[0-9]+\s*') AS ok_trucks,
+    regexp_full_match(vehicle_count_bikes, '\s*[+-]?[0-9]+\s*') AS ok_bikes,
+    TRY_CAST(trim(temperature) AS DOUBLE) IS NOT NULL AS ok_temperature,
+    TRY_CAST(trim(humidity) AS DOUBLE) IS NOT NULL AS ok_humidity,
+    regexp_full_match(accident_reported, '\s*[+-]?[0-9]+\s*') AS ok_accident
+  FROM reading_rows
+), checked AS (
+  SELECT *, CASE
+    WHEN t IS NULL THEN 'timestamp'
+    WHEN location_id IS NULL OR location_id = '' THEN 'location_id'
+    WHEN NOT coalesce(ok_volume, false) THEN 'traffic_volume'
+    WHEN NOT coalesce(ok_speed, false) THEN 'avg_vehicle_speed'
+    WHEN NOT coalesce(ok_cars, false) THEN 'vehicle_count_cars'
+    WHEN NOT coalesce(ok_trucks, false) THEN 'vehicle_count_trucks'
+    WHEN NOT coalesce(ok_bikes, false) THEN 'vehicle_count_bikes'
+    WHEN NOT coalesce(ok_temperature, false) THEN 'temperature'
+    WHEN NOT coalesce(ok_humidity, false) THEN 'humidity'
+    WHEN NOT coalesce(ok_accident, false) THEN 'accident_reported'
+  END AS reason FROM conv
+)
+"""
+
+TELEMETRY_LINE_REJECTS_SQL = f"""
+WITH {LINES_CTE}
+SELECT line_id, file_name, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+TELEMETRY_LOAD_COUNT_SQL = """
+SELECT file_name, count(*) AS lines FROM reading_rows GROUP BY file_name
+"""
+
+TELEMETRY_SORTED_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT line_id, t AS reading_time, row_number() OVER (ORDER BY t, line_id) AS seq
+FROM checked WHERE t IS NOT NULL
+"""
+
+TELEMETRY_REPLAY_BATCHES_SQL = f"""
+WITH {LINES_CTE}, o AS (
+  SELECT line_id, timestamp, t,
+         CASE WHEN lag(timestamp) OVER (ORDER BY t, line_id) IS DISTINCT FROM timestamp THEN 1 ELSE 0 END AS s
+  FROM checked WHERE t IS NOT NULL
+), b AS (SELECT *, sum(s) OVER (ORDER BY t, line_id ROWS UNBOUNDED PRECEDING) - 1 AS batch_no FROM o)
+SELECT line_id, CAST(batch_no AS BIGINT) AS batch_no, timestamp AS batch_text,
+       count(*) OVER (PARTITION BY batch_no) AS batch_size
+FROM b
+"""
+
+TELEMETRY_ORDER_CHECK_SQL = f"""
+WITH {LINES_CTE}, v AS (
+  SELECT file_name, line_id, t,
+         max(t) OVER (PARTITION BY file_name ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM checked WHERE reason IS NULL
+), per AS (
+  SELECT file_name, count(*) AS valid_lines, count(*) FILTER (WHERE t < before) AS out_of_place,
+         min(t) AS first_time, max(t) AS last_time FROM v GROUP BY file_name
+)
+SELECT file_name, l.lines, valid_lines, out_of_place, first_time, last_time
+FROM per JOIN (SELECT file_name, count(*) AS lines FROM reading_rows GROUP BY file_name) l USING (file_name)
+"""

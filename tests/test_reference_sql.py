@@ -1,0 +1,45 @@
+"""Each job equals its DuckDB reference statement on the landed test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from roadpulse.plans import predictions, readings, reference_sql as ref, roads, telemetry, windows
+from tests.compare import assert_same
+
+CASES = [
+    (windows.window_counts, ref.WINDOW_COUNTS_SQL),
+    (windows.window_last, ref.WINDOW_LAST_SQL),
+    (windows.window_latest5, ref.WINDOW_LATEST5_SQL),
+    (windows.window_pad_trim, ref.WINDOW_PAD_TRIM_SQL),
+    (windows.skipped_windows, ref.SKIPPED_WINDOWS_SQL),
+    (windows.sensor_window_summary, ref.SENSOR_WINDOW_SUMMARY_SQL),
+    (windows.accident_windows, ref.ACCIDENT_WINDOWS_SQL),
+    (windows.scaler_fit, ref.SCALER_FIT_SQL),
+    (readings.reading_message_rejects, ref.READING_MESSAGE_REJECTS_SQL),
+    (readings.landed_duplicates, ref.LANDED_DUPLICATES_SQL),
+    (readings.reading_resends, ref.READING_RESENDS_SQL),
+    (readings.partition_key_spread, ref.PARTITION_KEY_SPREAD_SQL),
+    (readings.sensor_reading_gaps, ref.SENSOR_READING_GAPS_SQL),
+    (predictions.latest_sensor_status, ref.LATEST_SENSOR_STATUS_SQL),
+    (predictions.prediction_dedupe, ref.PREDICTION_DEDUPE_SQL),
+    (predictions.status_text, ref.STATUS_TEXT_SQL),
+    (predictions.status_colour, ref.STATUS_COLOUR_SQL),
+    (predictions.label_transitions, ref.LABEL_TRANSITIONS_SQL),
+    (predictions.hourly_label_mix, ref.HOURLY_LABEL_MIX_SQL),
+    (roads.road_dissolve, ref.ROAD_DISSOLVE_SQL),
+    (roads.road_status, ref.ROAD_STATUS_SQL),
+    (roads.unmatched_sensors, ref.UNMATCHED_SENSORS_SQL),
+    (telemetry.telemetry_line_rejects, ref.TELEMETRY_LINE_REJECTS_SQL),
+    (telemetry.telemetry_load_count, ref.TELEMETRY_LOAD_COUNT_SQL),
+    (telemetry.telemetry_sorted_lines, ref.TELEMETRY_SORTED_LINES_SQL),
+    (telemetry.telemetry_replay_batches, ref.TELEMETRY_REPLAY_BATCHES_SQL),
+    (telemetry.telemetry_order_check, ref.TELEMETRY_ORDER_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_equals_reference(spark, data_root, job, sql, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(job(spark, base), base, sql) >= 0
