@@ -71,10 +71,14 @@ def _as_int(v: Column) -> Column:
     return F.when(F.schema_of_variant(v).rlike(_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
 
 
-def parse_predictions(landed: DataFrame) -> DataFrame:
-    """One row per landed prediction record that is one complete JSON object."""
+def parse_predictions(landed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per landed prediction record that is one complete JSON object.
+
+    Without ``dedupe`` landed copies are kept (they carry equal values, broker
+    time and offset, so newest-record aggregates are unaffected); streams use this.
+    """
     j = F.from_json("msg_value", PREDICTION_VALUE_SCHEMA, JSON_OPTIONS)
-    parsed = distinct_records(landed).withColumn("_j", j)
+    parsed = (distinct_records(landed) if dedupe else landed).withColumn("_j", j)
     complete = is_complete_object(F.col("_j"), F.col("msg_value"))
     return parsed.filter(complete).select(
         "topic_partition", "msg_offset", "msg_key", "broker_time",

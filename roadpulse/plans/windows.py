@@ -144,6 +144,12 @@ def window_predictions(spark: SparkSession, base: str,
     return pr.prediction_rows(scored_topic_windows(spark, base, seconds)).drop("last_time")
 
 
+def prediction_message_json(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON message text of every window prediction."""
+    rows = pr.prediction_rows(scored_topic_windows(spark, base))
+    return rows.select("sensor_id", "window_end", pr.prediction_message(rows).alias("msg"))
+
+
 def telemetry_csv_window_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Backfill: windows of CSV readings by source time, scored end to end."""
     shaped = tl.shape_readings(tl.valid_lines(telemetry_lines(spark, base)))
