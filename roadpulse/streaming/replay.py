@@ -1,13 +1,25 @@
 """Replay of the time-sorted telemetry file as a stream of send batches.
 
 The send batches (runs of lines with identical time text, in time order) are
-written as one input unit per batch, each unit a folder ``batch_no=<n>``; a
-file stream then admits one unit per trigger.  Valid lines become keyed reading
-records; invalid lines are quarantined with the first failing column.
+written once as a unit table, range-partitioned and sorted by ``batch_no`` so
+that each file holds a contiguous run of batches and its footer statistics
+bound them.  A ``rate-micro-batch`` stream then hands out batch numbers in
+order, a fixed count per trigger, and every trigger reads exactly its range of
+batches (a pushed-down range filter, so files outside it are skipped).  The
+replay ends at the first trigger whose range holds no lines.  The stream's
+checkpoint records which batches were delivered, so a restarted replay resumes
+after the last committed trigger; a retried trigger overwrites its own output.
+
+Pacing is a parameter: one unit per trigger at a fixed interval replays the
+file as the sender would, many units per trigger replays it as fast as the
+cluster allows.  Valid lines become keyed reading records; invalid lines are
+quarantined with the first failing column.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,30 +28,66 @@ from roadpulse.operators import telemetry_lines as tl
 
 
 def write_replay_units(lines: DataFrame, units_root: str) -> None:
-    """Write every timed line below its send batch's unit folder."""
+    """Write every timed line with its send batch number, clustered by batch."""
     batches = tl.replay_batches(lines).drop("reading_time", "batch_text", "batch_size")
-    (batches.repartition("batch_no").write.mode("errorifexists")
-     .partitionBy("batch_no").parquet(units_root))
+    (batches.repartitionByRange("batch_no").sortWithinPartitions("batch_no", "line_id")
+     .write.mode("errorifexists").parquet(units_root))
 
 
-def start_replay(spark: SparkSession, units_root: str, out_root: str, schema,
-                 trigger_seconds: int | None = None) -> list[StreamingQuery]:
-    """Stream the units one per trigger: records to ``out_root/records``, rejects aside."""
-    units = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-             .parquet(units_root))
+def _records_and_rejects(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     converted = tl.convert_lines(units)
     shaped = tl.stamp_sent_time(tl.shape_readings(converted.filter(F.col("reason").isNull()),
                                                   keep=("batch_no",)))
     records = shaped.select("batch_no", "line_id", F.col("sensor_id").alias("msg_key"),
                             "traffic_volume", F.to_json(tl.reading_record(shaped)).alias("msg_value"))
     rejects = converted.filter(F.col("reason").isNotNull()).select("batch_no", "line_id", "reason")
+    return records, rejects
+
+
+def start_replay(spark: SparkSession, units_root: str, out_root: str,
+                 units_per_trigger: int = 1, trigger_seconds: int | None = None,
+                 ) -> tuple[StreamingQuery, dict]:
+    """Start the replay; records go to ``out_root/records``, rejects to ``out_root/rejects``.
+
+    Returns the query and a progress dict whose ``done`` turns true at the
+    first trigger past the last send batch.
+    """
+    progress = {"done": False, "delivered": -1}
+    ticks = (spark.readStream.format("rate-micro-batch")
+             .option("rowsPerBatch", units_per_trigger).option("numPartitions", 1).load())
+
+    def deliver(tick: DataFrame, trigger_id: int) -> None:
+        if progress["done"]:
+            return
+        lo, hi = tick.agg(F.min("value"), F.max("value")).first()
+        units = spark.read.parquet(units_root).filter(F.col("batch_no").between(lo, hi))
+        if units.isEmpty():
+            progress["done"] = True
+            return
+        records, rejects = _records_and_rejects(units)
+        for name, out in (("records", records), ("rejects", rejects)):
+            (out.sortWithinPartitions("batch_no", "line_id").write.mode("overwrite")
+             .parquet(f"{out_root}/{name}/trigger={trigger_id}"))
+        progress["delivered"] = hi
+
+    writer = (ticks.writeStream.foreachBatch(deliver)
+              .option("checkpointLocation", f"{out_root}/_checkpoints/replay"))
+    if trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start(), progress
 
-    def start(df: DataFrame, name: str) -> StreamingQuery:
-        writer = (df.writeStream.format("parquet")
-                  .option("checkpointLocation", f"{out_root}/_checkpoints/{name}")
-                  .option("path", f"{out_root}/{name}"))
-        writer = (writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds
-                  else writer.trigger(availableNow=True))
-        return writer.start()
 
-    return [start(records, "records"), start(rejects, "rejects")]
+def run_replay(spark: SparkSession, units_root: str, out_root: str,
+               units_per_trigger: int = 1, trigger_seconds: int | None = None) -> None:
+    """Replay every send batch, then stop the stream."""
+    query, progress = start_replay(spark, units_root, out_root, units_per_trigger,
+                                   trigger_seconds)
+    try:
+        while not progress["done"]:
+            if query.exception() is not None:
+                raise query.exception()
+            if not query.isActive:
+                raise RuntimeError("replay stream stopped before the last send batch")
+            time.sleep(0.2)
+    finally:
+        query.stop()
