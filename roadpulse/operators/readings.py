@@ -71,7 +71,7 @@ def classify_readings(df: DataFrame) -> DataFrame:
     reason = (F.when(~complete, F.lit("malformed"))
               .when(sensor.isNull() | (sensor == ""), F.lit("no_sensor"))
               .when(reading_time.isNull(), F.lit("bad_time")))
-    return parsed.select(
+    classified = parsed.select(
         "topic_partition", "msg_offset", "msg_key", "broker_time",
         F.when(complete, sensor).alias("sensor_id"),
         F.when(complete, reading_time).alias("reading_time"),
@@ -87,6 +87,10 @@ def classify_readings(df: DataFrame) -> DataFrame:
         F.col("_j.road_status.signal_status").alias("signal_status"),
         reason.alias("reason"),
     )
+    # Filters on ``reason`` would otherwise be pushed below this projection with
+    # the JSON parse copied into them, parsing every value twice; a one-row
+    # generator is a boundary filters do not cross, so each value is parsed once.
+    return classified.select(F.inline(F.array(F.struct(*classified.columns))))
 
 
 READING_COLUMNS = [
