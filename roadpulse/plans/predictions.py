@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import predictions as pr
 from roadpulse.plans.common import prediction_topic
+from roadpulse.plans.sql_common import PREDICTIONS_CTE, PREDICTION_WINDOWS_CTE
 
 
 def parsed_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -66,3 +67,45 @@ def label_transitions(spark: SparkSession, base: str) -> DataFrame:
 def hourly_label_mix(spark: SparkSession, base: str) -> DataFrame:
     """Congestion mix per hour of window end."""
     return pr.hourly_label_mix(pr.prediction_windows(parsed_predictions(spark, base)))
+
+
+# DuckDB statements stating what the jobs above return; tests compare each with its job.
+
+LATEST_SENSOR_STATUS_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT sensor_id, label, prediction, window_end, broker_time FROM pred
+WHERE sensor_id <> '' AND label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY broker_time DESC, msg_offset DESC) = 1
+"""
+PREDICTION_DEDUPE_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT sensor_id, window_end, topic_partition, msg_offset, label,
+       count(*) OVER (PARTITION BY sensor_id, window_end) AS copies
+FROM pred WHERE sensor_id <> '' AND window_end IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id, window_end ORDER BY broker_time DESC, msg_offset DESC) = 1
+"""
+STATUS_TEXT_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT topic_partition, msg_offset, coalesce(label, -1) AS label,
+       CASE coalesce(label, -1) WHEN 0 THEN 'Thông thoáng' WHEN 1 THEN 'Bình thường'
+            WHEN 2 THEN 'TẮC NGHẼN' ELSE 'Unknown' END AS status
+FROM pred
+"""
+STATUS_COLOUR_SQL = f"""
+WITH {PREDICTIONS_CTE}
+SELECT topic_partition, msg_offset, label,
+       CASE label WHEN 0 THEN '#00FF00' WHEN 1 THEN '#FFA500' WHEN 2 THEN '#FF0000'
+            ELSE '#0000FF' END AS colour
+FROM pred
+"""
+LABEL_TRANSITIONS_SQL = f"""
+WITH {PREDICTION_WINDOWS_CTE}, t AS (
+  SELECT sensor_id, lag(label) OVER (PARTITION BY sensor_id ORDER BY wt) AS from_label, label AS to_label FROM pwk)
+SELECT sensor_id, from_label, to_label, count(*) AS transitions FROM t
+WHERE from_label IS NOT NULL GROUP BY ALL
+"""
+HOURLY_LABEL_MIX_SQL = f"""
+WITH {PREDICTION_WINDOWS_CTE}
+SELECT date_trunc('hour', wt) AS hour, label, count(*) AS windows, count(DISTINCT sensor_id) AS sensors
+FROM pwk GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from roadpulse.operators import predictions as pr
 from roadpulse.operators import roads as rs
 from roadpulse.plans.common import road_features
 from roadpulse.plans.predictions import parsed_predictions
+from roadpulse.plans.sql_common import PREDICTIONS_CTE, ROADS_CTE
 
 
 def parsed_features(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +77,37 @@ def road_congestion_ranking(spark: SparkSession, base: str) -> DataFrame:
     """The ten roads most often predicted congested."""
     windows = pr.prediction_windows(parsed_predictions(spark, base))
     return rs.road_congestion_ranking(windows, merged_roads(spark, base))
+
+
+# DuckDB statements stating what the jobs above return; tests compare each with its job.
+
+ROAD_DISSOLVE_SQL = f"""
+WITH {ROADS_CTE}, lines AS (
+  SELECT name,
+         CASE gtype WHEN 'LineString' THEN 1
+                    WHEN 'MultiLineString' THEN json_array_length(coords) ELSE 0 END AS nl,
+         CASE gtype WHEN 'LineString' THEN json_array_length(coords)
+                    WHEN 'MultiLineString' THEN (SELECT sum(json_array_length(x))
+                                                 FROM unnest(CAST(json(coords) AS JSON[])) t(x))
+                    ELSE 0 END AS np
+  FROM named)
+SELECT 'LOC_' || CAST(ordinal AS VARCHAR) AS id, CAST(ordinal AS BIGINT) AS ordinal, i.name,
+       i.total_length, i.n_features, CAST(sum(l.nl) AS BIGINT) AS n_lines,
+       CAST(sum(l.np) AS BIGINT) AS n_points
+FROM ids i JOIN lines l USING (name) GROUP BY ALL
+"""
+ROAD_STATUS_SQL = f"""
+WITH {ROADS_CTE}, {PREDICTIONS_CTE}, latest AS (
+  SELECT sensor_id, label FROM pred WHERE sensor_id <> '' AND label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY broker_time DESC, msg_offset DESC) = 1)
+SELECT 'LOC_' || CAST(ordinal AS VARCHAR) AS id, name, label,
+       CASE label WHEN 0 THEN '#00FF00' WHEN 1 THEN '#FFA500' WHEN 2 THEN '#FF0000'
+            ELSE '#0000FF' END AS colour
+FROM ids JOIN latest ON latest.sensor_id = 'LOC_' || CAST(ordinal AS VARCHAR)
+"""
+UNMATCHED_SENSORS_SQL = f"""
+WITH {ROADS_CTE}, {PREDICTIONS_CTE}
+SELECT sensor_id, count(*) AS messages FROM pred
+WHERE sensor_id <> '' AND sensor_id NOT IN (SELECT 'LOC_' || CAST(ordinal AS VARCHAR) FROM ids)
+GROUP BY sensor_id
+"""

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference statement."""
+"""Comparison of a Spark result with a DuckDB statement of its result."""
 
 from __future__ import annotations
 
