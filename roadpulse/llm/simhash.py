@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import component_roots
-from roadpulse.llm.tables import map_column, materialize, read_table
+from roadpulse.llm.tables import map_text, materialize, read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -54,11 +54,10 @@ def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) ->
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fp) of every document."""
-    def per_batch():
-        return lambda texts: {"fp": np.array([text_fingerprint(t, shingle_words) for t in texts],
-                                             np.int64).tolist()}
+    def per_task():
+        return lambda texts: {"fp": np.array([text_fingerprint(t, shingle_words) for t in texts], np.int64)}
 
-    return map_column(docs.select("doc_id", "text"), "text", "fp bigint", per_batch)
+    return map_text(docs, "fp bigint", per_task, keep=["doc_id"])
 
 
 def _ball(radius: int) -> list[int]:

@@ -29,31 +29,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_column(df: DataFrame, column: str, outputs: str,
-               per_batch: Callable[[], Callable[[list], dict[str, pa.Array | list]]],
-               binary: bool = True) -> DataFrame:
-    """Add columns computed from the values of one column, batch by batch.
-
-    ``per_batch`` is called once per task and gives the function that turns a
-    list of values into the new columns (``outputs`` is their DDL schema).  All
-    columns of ``df`` but the input pass through; text arrives as UTF-8 bytes
-    when ``binary`` is set.
+def map_text(df: DataFrame, outputs: str, per_task: Callable[[], Callable[[list], dict]],
+             keep: list[str], column: str = "text", as_bytes: bool = True) -> DataFrame:
+    """Columns ``keep`` of ``df`` beside new ones computed from the texts of ``column``.
+
+    ``per_task`` is called once per task and gives the function that turns a
+    list of texts (UTF-8 bytes, or str if ``as_bytes`` is false; None for null)
+    into lists or arrays for the columns of the DDL schema ``outputs``.
     """
-    source = "__value"
-    value = F.col(column).cast("binary") if binary else F.col(column)
-    kept = [c for c in df.columns if c != column]
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join([f"`{c}` {types[c]}" for c in kept] + [outputs])
-    rows = df.select(*[F.col(f"`{c}`") for c in kept], value.alias(source))
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [outputs])
+    rows = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{column}`").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = per_batch()
+        compute = per_task()
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new = compute(batch.column(len(kept)).to_pylist())
-            arrays = [batch.column(i) for i in range(len(kept))]
+            texts = batch.column(len(keep))
+            if as_bytes:
+                texts = texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
+            new = compute(texts.to_pylist())
+            arrays = [batch.column(i) for i in range(len(keep))]
             arrays += [a if isinstance(a, pa.Array) else pa.array(a) for a in new.values()]
-            yield pa.RecordBatch.from_arrays(arrays, names=kept + list(new))
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + list(new))
 
     return rows.mapInArrow(run, schema)
