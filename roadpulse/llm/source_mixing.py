@@ -32,6 +32,7 @@ VARIETY = 16             # of them, features for the share of distinct tokens
 RIDGE = 1e-5
 FIT_STEPS = 250
 RATE_STEPS = 80
+ROOM = 1.2
 CLOSE = 1e-3
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 
@@ -170,15 +171,15 @@ def fit_rates(judged: DataFrame, targets: list[float], total_tokens: float | Non
               most_steps: int = RATE_STEPS) -> list[tuple[float, np.ndarray]]:
     """Steps (see ``rates_after``) to rates whose expected tokens per domain are nearest to ``targets``.
 
-    ``targets`` are shares of ``total_tokens``, by default as many as there are.
+    ``targets`` are shares of ``total_tokens``.  By default that is as many as let
+    the first domain's tokens be read ROOM times, so that its documents all stay.
     ``judged`` is read once in every step, so it should be a written table.
     """
-    n = len(targets)
+    n, shares = len(targets), np.array(targets) / sum(targets)
     products = _totals(judged, lambda t, p: t[:, None, None] * p[:, :, None] * p[:, None, :], n * n).reshape(n, n)
-    total = products.sum()
-    if not total:
+    if not products.any():
         return []
-    aim = np.array(targets) / sum(targets) * (total_tokens or total)
+    aim = shares * (total_tokens or ROOM * products[0].sum() / shares[0])
     pace = 1 / np.linalg.eigvalsh(products)[-1]
     steps: list[tuple[float, np.ndarray]] = []
     age, last = 0, np.inf

@@ -15,7 +15,7 @@ def test_rates_meet_the_targets(spark):
     tokens[0] = 60_000                                   # one document with a third of all tokens
     judged = spark.createDataFrame([(i, int(t), p.tolist()) for i, (t, p) in enumerate(zip(tokens, posteriors))],
                                    "doc_id long, n_tokens long, posteriors array<double>").repartition(3).cache()
-    steps = sm.fit_rates(judged, [0.5, 0.4, 0.1])
+    steps = sm.fit_rates(judged, [0.5, 0.4, 0.1], tokens.sum())
     got = {r.doc_id: r.rate for r in sm.with_rates(judged, steps).collect()}
     rates = np.array([got[i] for i in range(900)])
     assert rates.min() >= 0
@@ -52,4 +52,5 @@ def test_held_out_domains_and_odd_rows(spark):
     assert {r.n_tokens for r in got if r.doc_id in (600, 601)} == {0}
     assert all(r.rate >= 0 and abs(sum(r.posteriors) - 1) < 1e-4 for r in got)
     assert sm.mixing_rates(docs.limit(0), table).count() == 0
-    assert {r.rate for r in sm.mixing_rates(docs.limit(5), table.limit(0), {"a": 1, "b": 1}).collect()} == {1.0}
+    unlabelled = sm.mixing_rates(docs.limit(5), table.limit(0), {"a": 1, "b": 1}).collect()
+    assert [r.rate for r in unlabelled] == pytest.approx([sm.ROOM] * 5, abs=0.01)
