@@ -36,8 +36,8 @@ HIDDEN = 24
 SHIFTS = (-2, -1, 1, 2)
 ROUNDS = 2
 EVERY = 16               # in each round, one word of so many is learned from
-BATCH = 1024
-RATE = 0.1
+BATCH = 256
+RATE = 0.2
 MERGED = 32
 AT_ONCE = 1 << 15
 
