@@ -4,10 +4,11 @@ A classifier learned from a labelled table gives every document the probability
 of each domain.  A document of n tokens then brings n times that probability to
 each domain, and a rate says how often it is to be read.  The rates are the
 nonnegative ones nearest to one whose expected tokens per domain meet the
-targets, in least squares.  They are found by accelerated projected gradients:
-one step moves every document's rate along its own probabilities, so the only
-thing a step needs from the corpus is the expected tokens per domain.  Rates are
-never stored between steps; a task repeats the few numbers of all steps so far.
+targets, in least squares.  They are found by projected gradients: a step moves
+every document's rate along its own probabilities and cuts it off at zero, so
+all that a step needs from the corpus are sums per domain and pair of domains;
+the latter scale the gradient, which makes a few steps enough.  Rates are never
+stored between steps; a task repeats the few numbers of all steps so far.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from roadpulse.llm.tables import map_text, materialize, read_table
 
 TARGETS = {"good": 0.9, "poor": 0.07, "toxic": 0.03}
 TRAIN_ROWS = 4000
-LEAST_DOCS = 5           # a feature in fewer training texts is not learned from
+LEAST_DOCS = 25          # a feature in fewer training texts is not learned from
 WIDTH = 1 << 18
 VARIETY = 16             # of them, features for the share of distinct tokens
 RIDGE = 1e-5
 FIT_STEPS = 250
-RATE_STEPS = 80
+RATE_STEPS = 40
 ROOM = 1.2
 CLOSE = 1e-3
 _TOKEN = re.compile(r"\w+|[^\w\s]")
@@ -89,17 +90,21 @@ def fit_domain_model(labelled: DataFrame, domains: list[str], train_rows: int =
 
     def per_task():
         places = _Places()
-        return lambda texts: {"found": [features(t, places)[0] for t in texts]}
+        return lambda texts: {"found": [np.array(features(t, places)[0], np.int32).tobytes() for t in texts]}
 
-    rows = map_text(chosen, "found array<bigint>", per_task, ["doc_id", "domain"], as_bytes=False).collect()
+    rows = map_text(chosen, "found binary", per_task, ["doc_id", "domain"], as_bytes=False).collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.domain))
     weights, bias = np.zeros((WIDTH, len(domains)), np.float32), np.zeros(len(domains), np.float32)
     if rows:
-        used = np.flatnonzero(np.bincount(np.concatenate([r.found for r in rows]).astype(int), minlength=WIDTH) >= LEAST_DOCS)
+        found = [np.frombuffer(r.found, np.int32) for r in rows]
+        used = np.flatnonzero(np.bincount(np.concatenate(found), minlength=WIDTH) >= min(LEAST_DOCS, len(rows) / 20))
+        column = np.full(WIDTH, -1)
+        column[used] = np.arange(len(used))
         truth = np.array([[r.domain == d for d in domains] for r in rows], np.float32)
         texts = np.zeros((len(rows), len(used) + 1), np.float32)
-        for text, r in zip(texts, rows):
-            text[:-1][np.isin(used, r.found)] = 1 / np.sqrt(max(1, len(r.found)))
+        for text, of_text in zip(texts, found):
+            at = column[of_text]
+            text[at[at >= 0]] = 1 / np.sqrt(max(1, len(of_text)))
         middle = texts.mean(0)
         texts -= middle
         texts[:, -1] = 0.3
@@ -139,17 +144,11 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, keep: list[str]) -> D
     return map_text(docs, "n_tokens bigint, posteriors array<double>", per_task, keep, as_bytes=False)
 
 
-def rates_after(steps: list[tuple[float, np.ndarray]], posteriors: np.ndarray) -> np.ndarray:
-    """The rate of every row of ``posteriors`` after these steps, each a momentum and a move per domain.
-
-    A last step without a move gives the point where the next slope is taken.
-    """
-    rates = before = np.ones(len(posteriors))
-    for momentum, move in steps:
-        ahead = rates + momentum * (rates - before)
-        if move is None:
-            return ahead
-        before, rates = rates, np.maximum(0, ahead - posteriors @ move)
+def rates_after(moves: list[np.ndarray], posteriors: np.ndarray) -> np.ndarray:
+    """The rate of every row of ``posteriors`` after these moves, each a number per domain."""
+    rates = np.ones(len(posteriors))
+    for move in moves:
+        rates = np.maximum(0, rates - posteriors @ move)
     return rates
 
 
@@ -168,42 +167,47 @@ def _totals(judged: DataFrame, amounts, size: int) -> np.ndarray:
 
 
 def fit_rates(judged: DataFrame, targets: list[float], total_tokens: float | None = None,
-              most_steps: int = RATE_STEPS) -> list[tuple[float, np.ndarray]]:
-    """Steps (see ``rates_after``) to rates whose expected tokens per domain are nearest to ``targets``.
+              most_steps: int = RATE_STEPS) -> list[np.ndarray]:
+    """Moves (see ``rates_after``) to rates whose expected tokens per domain are nearest to ``targets``.
 
     ``targets`` are shares of ``total_tokens``.  By default that is as many as let
     the first domain's tokens be read ROOM times, so that its documents all stay.
     ``judged`` is read once in every step, so it should be a written table.
     """
     n, shares = len(targets), np.array(targets) / sum(targets)
-    products = _totals(judged, lambda t, p: t[:, None, None] * p[:, :, None] * p[:, None, :], n * n).reshape(n, n)
-    if not products.any():
-        return []
-    aim = shares * (total_tokens or ROOM * products[0].sum() / shares[0])
-    pace = 1 / np.linalg.eigvalsh(products)[-1]
-    steps: list[tuple[float, np.ndarray]] = []
-    age, last = 0, np.inf
+    moves: list[np.ndarray] = []
+    aim, last = None, np.inf
+
+    def sums(tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """Expected tokens per domain, and per pair of domains among documents that are read at all."""
+        rates = rates_after(moves, posteriors)
+        pairs = posteriors[:, :, None] * posteriors[:, None, :] * (rates > 0)[:, None, None]
+        return tokens[:, None] * np.hstack([rates[:, None] * posteriors, pairs.reshape(len(rates), n * n)])
+
     for _ in range(most_steps):
-        momentum = age / (age + 3)
-        now = steps + [(momentum, None)]
-        over = _totals(judged, lambda t, p: (t * rates_after(now, p))[:, None] * p, n) - aim
-        off = float(np.abs(over).max()) / aim.sum()
-        if off < CLOSE:
+        found = _totals(judged, sums, n + n * n)
+        now, pairs = found[:n], found[n:].reshape(n, n)
+        if not now.any():
+            break
+        aim = shares * (total_tokens or ROOM * now[0] / shares[0]) if aim is None else aim
+        off = float(np.abs(now - aim).max()) / aim.sum()
+        if off < CLOSE or abs(last - off) < CLOSE / 100:
             break
-        age = 0 if off > last else age + 1             # momentum that overshoots starts anew
+        steepest = np.linalg.eigvalsh(pairs)[-1]
+        scaled = np.linalg.solve(pairs + 1e-6 * steepest * np.eye(n), now - aim)
+        moves.append(scaled if off < last else (now - aim) / steepest)   # a scaled step that overshot is made good
         last = off
-        steps.append((momentum, pace * over))
-    return steps
+    return moves
 
 
-def with_rates(judged: DataFrame, steps: list[tuple[float, np.ndarray]]) -> DataFrame:
+def with_rates(judged: DataFrame, moves: list[np.ndarray]) -> DataFrame:
     """``judged`` with the rate of every document."""
     place = judged.columns.index("posteriors")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posteriors = batch.column(place).flatten().to_numpy().reshape(len(batch), -1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates_after(steps, posteriors))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates_after(moves, posteriors))],
                                              [*batch.schema.names, "rate"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in judged.schema.fields)
