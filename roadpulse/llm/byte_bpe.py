@@ -30,28 +30,35 @@ from roadpulse.llm.tables import WordCache, map_text, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_PER_QUERY = 20_000
-TOKENS_PER_QUERY = 500_000
+TOKENS_PER_QUERY = 200_000
 
+# Each token row knows the position and id of the next one, so a merge touches only its neighbours.
 MERGE_WORDS_SQL = """
-WITH RECURSIVE steps(word, pos, id, done) AS (
-    SELECT word, pos, id, false FROM symbols
+WITH RECURSIVE steps(word, pos, id, next_pos, next_id, done) AS (
+    SELECT word, pos, id, lead(pos) OVER w, lead(id) OVER w, false
+    FROM symbols WINDOW w AS (PARTITION BY word ORDER BY pos)
     UNION ALL
-    SELECT word, pos, CASE WHEN pair = best THEN (pair >> 32)::INT ELSE id END, best IS NULL
-    FROM (
-        SELECT *, min(pair) OVER (PARTITION BY word) AS best,
-               lag(pair) OVER (PARTITION BY word ORDER BY pos) AS pair_before
-        FROM (
-            SELECT s.word, s.pos, s.id, (m.merged::BIGINT << 32) | s.pos AS pair
-            FROM (SELECT word, pos, id, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next_id
-                  FROM steps WHERE NOT done) s
-            LEFT JOIN merges m ON m.first_id = s.id AND m.second_id = s.next_id))
-    WHERE best IS NULL OR pair_before IS DISTINCT FROM best)
+    (WITH pairs AS (
+        SELECT s.*, (m.merged::BIGINT << 32) | s.pos AS pair
+        FROM steps s LEFT JOIN merges m ON m.first_id = s.id AND m.second_id = s.next_id
+        WHERE NOT s.done),
+    best AS (SELECT word, min(pair) AS pair, arg_min(next_pos, pair) AS gone FROM pairs GROUP BY word),
+    beyond AS (SELECT p.word, p.next_pos, p.next_id FROM pairs p JOIN best b ON p.word = b.word AND p.pos = b.gone)
+    SELECT p.word, p.pos,
+           CASE WHEN p.pair = b.pair THEN (b.pair >> 32)::INT ELSE p.id END,
+           CASE WHEN p.pair = b.pair THEN beyond.next_pos ELSE p.next_pos END,
+           CASE WHEN p.pair = b.pair THEN beyond.next_id
+                WHEN p.next_pos = (b.pair & 4294967295) THEN (b.pair >> 32)::INT
+                ELSE p.next_id END,
+           b.pair IS NULL
+    FROM pairs p JOIN best b USING (word) LEFT JOIN beyond USING (word)
+    WHERE b.pair IS NULL OR p.pos <> b.gone))
 SELECT word, id FROM steps WHERE done ORDER BY word, pos
 """
 
 DECODE_SQL = """
-SELECT doc, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM tokens JOIN vocabulary USING (id) GROUP BY doc
+SELECT doc, string_agg(piece, '') AS bytes
+FROM (SELECT doc, piece FROM tokens JOIN vocabulary USING (id) ORDER BY pos) GROUP BY doc
 """
 
 
@@ -66,7 +73,7 @@ class BytePairCodec:
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges))
         # one character per byte, as text aggregates in order where binary values do not
         pieces = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._store("merges", pa.table({"first_id": first, "second_id": second, "merged": merged}))
         self._store("vocabulary", pieces)
         self.pattern = regex.compile(SPLIT_PATTERN)
@@ -135,6 +142,15 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
                     keep, as_bytes=False)
 
 
+def round_trip(docs: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``docs``, the token ids of the whole text and the bytes that they decode to, in one pass."""
+    def both(texts):
+        ids = codec(rank_file).encode(texts)
+        return {"ids": ids, "decoded": codec(rank_file).decode(ids)}
+
+    return map_text(docs, "ids binary, decoded binary", lambda: both, keep, as_bytes=False)
+
+
 def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``encoded`` and the decoded bytes of its ``ids`` (binary ``decoded``)."""
     return map_text(encoded, "decoded binary", lambda: lambda ids: {"decoded": codec(rank_file).decode(ids)},
@@ -144,8 +160,6 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> D
 def document_token_ids(spark: SparkSession, base: str, ranks_path: str | None = None) -> DataFrame:
     """Token count, and digests of the ids and of their decoded bytes, of every document."""
     ranks = read_ranks(ranks_path)
-    encoded = encode_documents(read_table(spark, base, "documents"), ranks, ["doc_id"])
-    digests = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                             F.sha2("ids", 256).alias("ids_sha256"), "ids")
-    decoded = decode_documents(digests, ranks, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = round_trip(read_table(spark, base, "documents"), ranks, ["doc_id"])
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

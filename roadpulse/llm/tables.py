@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -81,7 +81,7 @@ class WordCache(dict):
     limit bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

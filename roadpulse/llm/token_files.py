@@ -15,7 +15,7 @@ in any store and a lost executor leaves no half-written part.
 from __future__ import annotations
 
 import os
-import zlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,29 +31,48 @@ from roadpulse.session import scratch_path
 
 BLOCK_IDS = 1 << 16
 END_ID = 1
+BETWEEN = "<|endoftext|>"
+_STOP = re.compile(r"(?<=[a-z])([.,])(?= )")
 BLOCK_SCHEMA = ("part int, block int, place bigint, n_ids int, doc_ids array<bigint>, "
                 "doc_lengths array<bigint>, planes array<binary>")
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and case.
 
-    Such a tokenizer never joins characters across a space, so each distinct
-    word is encoded once by the library and texts are put together from them.
+    Such a tokenizer never joins characters across a space, nor a letter with a
+    full stop or comma, so each distinct word is encoded once by the library and
+    texts are put together from them.  New words go to the library many at a
+    time, with the closing special token between them.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.id_bytes = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
+        self.between = self.library.token_to_id(BETWEEN)
         self.words = WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), 10_000):
-            for found in self.library.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+        encode = lambda text: np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        for at in range(0, len(words), 2000):
+            part = words[at:at + 2000]
+            ids = encode(BETWEEN.join(part))
+            ends = np.flatnonzero(ids == self.between)
+            if len(ends) == len(part) - 1:
+                yield from (ids[a:b].tobytes() for a, b in zip([0, *ends + 1], [*ends, len(ids)]))
+            else:                                       # some word holds the special token itself
+                yield from (encode(w).tobytes() for w in part)
+
+    @staticmethod
+    def split(text: str) -> list[str]:
+        """Words of a text, with stops apart and ASCII letters in lower case."""
+        text = text.replace("\n", " ").replace("\t", " ")
+        if "<|" not in text:                            # special tokens heed case
+            text = text.encode().lower().decode()
+        return _STOP.sub(r" \1", text).split(" ")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        split = [self.split(t or "") for t in texts]
         self.words.fill(split)
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
