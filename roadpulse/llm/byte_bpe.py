@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -121,12 +120,6 @@ class BytePairCodec:
         return [b"".join(parts) for parts in out]
 
 
-@lru_cache(maxsize=2)
-def codec(rank_file: bytes) -> BytePairCodec:
-    """One codec per Python worker and vocabulary."""
-    return BytePairCodec(rank_file)
-
-
 def read_ranks(path: str | None = None) -> bytes:
     """Contents of a rank file; by default the multilingual one under TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
@@ -138,23 +131,30 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
 
     Null and empty texts have no ids.  Special-token strings in a text are text.
     """
-    return map_text(docs, "ids binary", lambda: lambda texts: {"ids": codec(rank_file).encode(texts)},
-                    keep, as_bytes=False)
-
-
-def round_trip(docs: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``docs``, the token ids of the whole text and the bytes that they decode to, in one pass."""
-    def both(texts):
-        ids = codec(rank_file).encode(texts)
-        return {"ids": ids, "decoded": codec(rank_file).decode(ids)}
+    def per_task():
+        codec = BytePairCodec(rank_file)
+        return lambda texts: {"ids": codec.encode(texts)}
 
-    return map_text(docs, "ids binary, decoded binary", lambda: both, keep, as_bytes=False)
+    return map_text(docs, "ids binary", per_task, keep, as_bytes=False)
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``encoded`` and the decoded bytes of its ``ids`` (binary ``decoded``)."""
-    return map_text(encoded, "decoded binary", lambda: lambda ids: {"decoded": codec(rank_file).decode(ids)},
-                    keep, column="ids")
+    def per_task():
+        codec = BytePairCodec(rank_file)
+        return lambda ids: {"decoded": codec.decode(ids)}
+
+    return map_text(encoded, "decoded binary", per_task, keep, column="ids")
+
+
+def round_trip(docs: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``docs``, the token ids of the whole text and the bytes that they decode to, in one pass."""
+    def per_task():
+        codec = BytePairCodec(rank_file)
+        both = lambda ids: {"ids": ids, "decoded": codec.decode(ids)}
+        return lambda texts: both(codec.encode(texts))
+
+    return map_text(docs, "ids binary, decoded binary", per_task, keep, as_bytes=False)
 
 
 def document_token_ids(spark: SparkSession, base: str, ranks_path: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -57,6 +58,8 @@ def map_text(df: DataFrame, outputs: str, per_task: Callable[[], Callable[[list]
                 arrays = [part.column(i) for i in range(len(keep))]
                 arrays += [a if isinstance(a, pa.Array) else pa.array(a) for a in new.values()]
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + list(new))
+        del compute
+        gc.collect()       # a worker serves other stages later, which need the memory
 
     return rows.mapInArrow(run, schema)
 

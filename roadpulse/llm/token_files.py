@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +46,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
         self.id_bytes = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.between = self.library.token_to_id(BETWEEN)
@@ -77,13 +77,6 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per Python worker and definition."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(definition)
-
-
 def shuffle_planes(ids: np.ndarray, id_bytes: int) -> list[bytes]:
     """The compressed byte planes of a block, lowest byte first."""
     planes = np.ascontiguousarray(ids.astype(f"<u{id_bytes}").view(np.uint8).reshape(-1, id_bytes).T)
@@ -107,7 +100,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                .sortWithinPartitions("doc_id", "text").select(F.spark_partition_id().alias("part"), "doc_id", "text"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition)
+        tokenizer = WordTokenizer(definition)
         part, block, place = 0, 0, 0
         waiting, held, names, lengths = [], 0, [], []
 

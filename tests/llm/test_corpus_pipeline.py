@@ -43,7 +43,7 @@ def test_stages(spark, tmp_path):
     assert not [r for r in kept["personal_data"] if "@" in r.text] and len(kept["personal_data"]) == len(ids)
     assert {r.doc_id for r in kept["mixing"]} >= {i for i in ids if i is not None and i < 300}
     texts = {r.doc_id: r.text for r in kept["mixing"]}
-    codec = byte_bpe.codec(byte_bpe.read_ranks())
+    codec = byte_bpe.BytePairCodec(byte_bpe.read_ranks())
     assert all(codec.decode([bytes(r.ids)])[0].decode() == texts[r.doc_id] for r in kept["token_ids"])
     assert all(r.n_tokens == len(np.frombuffer(r.ids, "<u4")) for r in kept["token_ids"])
     assert cp.run(spark, str(tmp_path)).count() == len(kept["token_ids"])
