@@ -25,16 +25,12 @@ def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a file stream: each new file of the table is new input.
 
-    A table may be a single Parquet file or a folder of them; the stream watches
-    the files of that name under ``base``.
+    A table may be a single Parquet file or a folder of them.
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("basePath", base.rstrip("/")).parquet(f"{base.rstrip('/')}/{name}*.parquet")
+    folder, file = path.rsplit("/", 1)
+    return reader.option("basePath", folder).parquet(f"{folder}/{file[:-1]}[{file[-1]}]")   # a pattern for this name only
