@@ -44,7 +44,13 @@ def epoch_millis_text(ts: Column) -> Column:
 def millis_text_to_time(text: Column) -> Column:
     """Timestamp of an epoch-milliseconds text, null unless it is integer text."""
     return F.when(text.rlike(r"^-?[0-9]+$"),
-                  F.timestamp_millis(text.try_cast("bigint")))
+                  micros_to_time(text.try_cast("double") * 1000))
+
+
+def micros_to_time(micros: Column) -> Column:
+    """Timestamp of epoch microseconds, null outside the years 1 to 9999."""
+    return F.when(micros.between(-62_135_596_800_000_000, 253_402_300_799_999_999),
+                  F.timestamp_micros(micros.try_cast("bigint")))
 
 
 def date_partition(ts: Column) -> tuple[Column, Column, Column]:

@@ -15,8 +15,7 @@ from roadpulse.functions.status import status_colour, status_text
 from roadpulse.functions.times import (date_partition, epoch_millis_text, format_message_time,
                                        millis_text_to_time)
 from roadpulse.operators.ordered import previous_row, time_bucket
-from roadpulse.operators.readings import (JSON_OPTIONS, RECORD_KEY, delay_seconds,
-                                          distinct_records, is_complete_object, variant_time)
+from roadpulse.operators.readings import distinct_records, json_object, variant_time
 from roadpulse.operators.scoring import WindowModel, scale_features, score_column
 from roadpulse.operators.windows import bad_feature_count
 
@@ -56,10 +55,7 @@ def prediction_message(predictions: DataFrame, fields: list[str] = MESSAGE_FIELD
 
 # ---------------------------------------------------------------- landed predictions
 
-PREDICTION_VALUE_SCHEMA = (
-    "sensor_id variant, window_end variant, prediction variant, label variant, "
-    "volume variant, timestamp variant, _corrupt_record string"
-)
+PREDICTION_FIELDS = ["sensor_id", "window_end", "prediction", "label", "volume", "timestamp"]
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
@@ -77,10 +73,11 @@ def parse_predictions(landed: DataFrame, dedupe: bool = True) -> DataFrame:
     Without ``dedupe`` landed copies are kept (they carry equal values, broker
     time and offset, so newest-record aggregates are unaffected); streams use this.
     """
-    j = F.from_json("msg_value", PREDICTION_VALUE_SCHEMA, JSON_OPTIONS)
-    parsed = (distinct_records(landed) if dedupe else landed).withColumn("_j", j)
-    complete = is_complete_object(F.col("_j"), F.col("msg_value"))
-    return parsed.filter(complete).select(
+    records = distinct_records(landed) if dedupe else landed
+    # one-row generator: filters don't cross it, so each value is parsed once
+    parsed = records.select("topic_partition", "msg_offset", "msg_key", "broker_time",
+                            F.explode(F.array(json_object(F.col("msg_value"), PREDICTION_FIELDS))).alias("_j"))
+    return parsed.filter(F.col("_j").isNotNull()).select(
         "topic_partition", "msg_offset", "msg_key", "broker_time",
         _as_text(F.col("_j.sensor_id")).alias("sensor_id"),
         _as_text(F.col("_j.window_end")).alias("window_end"),

@@ -10,22 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.times import parse_message_time
+from roadpulse.functions.times import micros_to_time, parse_message_time
 from roadpulse.operators.ordered import previous_row, running_total, time_bucket
 
 RECORD_KEY = ["topic_partition", "msg_offset"]
 
-# Only the fields the pipeline uses are declared; unknown fields are ignored.
-# sensor_id and timestamp are kept as variants so their JSON type can be checked
-# (a text sensor id; a text time or a numeric epoch time).
-READING_VALUE_SCHEMA = (
-    "sensor_id variant, timestamp variant, traffic_volume int, avg_vehicle_speed double, "
-    "vehicle_breakdown struct<cars:int,trucks:int,bikes:int>, "
-    "weather struct<condition:string,temperature:double,humidity:double>, "
-    "road_status struct<accident_reported:boolean,signal_status:string>, "
-    "_corrupt_record string"
-)
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+# Fields the pipeline uses, each a variant, so that a value of another type
+# leaves the rest of the record readable; unknown fields are ignored.
+READING_FIELDS = ["sensor_id", "timestamp", "traffic_volume", "avg_vehicle_speed", "vehicle_breakdown", "weather",
+                  "road_status"]
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -35,9 +28,26 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-def is_complete_object(parsed: Column, text: Column) -> Column:
-    """True when the text parsed as one JSON object."""
-    return text.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def json_object(text: Column, fields: list[str]) -> Column:
+    """The named fields of a text that is exactly one JSON object, else null.
+
+    The text is parsed as the only element of an array, so anything before or
+    after the object makes it malformed.
+    """
+    schema = ", ".join(f"{f}: variant" for f in fields)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>")
+    return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 1), found[0])
+
+
+def number(v: Column, path: str = "$") -> Column:
+    """The number at a path of a variant, also from text; null if there is none."""
+    return F.try_variant_get(v, path, "double")
+
+
+def whole_number(v: Column, path: str = "$") -> Column:
+    """As ``number``, for whole numbers that fit 32 bits."""
+    value = number(v, path)
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def variant_text(v: Column) -> Column:
@@ -49,8 +59,7 @@ def variant_time(v: Column) -> Column:
     """Reading time from JSON text ``dd/MM/yyyy HH:mm:ss`` or a JSON number of epoch seconds."""
     kind = F.schema_of_variant(v)
     text_time = parse_message_time(F.try_variant_get(v, "$", "string"))
-    number_time = F.timestamp_micros(
-        F.round(F.try_variant_get(v, "$", "double") * F.lit(1_000_000)).cast("bigint"))
+    number_time = micros_to_time(F.round(F.try_variant_get(v, "$", "double") * F.lit(1_000_000)))
     return F.when(kind == "STRING", text_time).when(kind.rlike(_NUMBER_TYPES), number_time)
 
 
@@ -63,9 +72,8 @@ def classify_readings(df: DataFrame) -> DataFrame:
     real date nor a JSON number), or null for a valid record.  Null or NaN
     features do not make a record invalid.
     """
-    j = F.from_json("msg_value", READING_VALUE_SCHEMA, JSON_OPTIONS)
-    parsed = df.withColumn("_j", j)
-    complete = is_complete_object(F.col("_j"), F.col("msg_value"))
+    parsed = df.withColumn("_j", json_object(F.col("msg_value"), READING_FIELDS))
+    complete = F.col("_j").isNotNull()
     sensor = variant_text(F.col("_j.sensor_id"))
     reading_time = variant_time(F.col("_j.timestamp"))
     reason = (F.when(~complete, F.lit("malformed"))
@@ -75,16 +83,14 @@ def classify_readings(df: DataFrame) -> DataFrame:
         "topic_partition", "msg_offset", "msg_key", "broker_time",
         F.when(complete, sensor).alias("sensor_id"),
         F.when(complete, reading_time).alias("reading_time"),
-        F.col("_j.traffic_volume").alias("traffic_volume"),
-        F.col("_j.avg_vehicle_speed").alias("avg_vehicle_speed"),
-        F.col("_j.vehicle_breakdown.cars").alias("cars"),
-        F.col("_j.vehicle_breakdown.trucks").alias("trucks"),
-        F.col("_j.vehicle_breakdown.bikes").alias("bikes"),
-        F.col("_j.weather.condition").alias("weather_condition"),
-        F.col("_j.weather.temperature").alias("temperature"),
-        F.col("_j.weather.humidity").alias("humidity"),
-        F.col("_j.road_status.accident_reported").alias("accident_reported"),
-        F.col("_j.road_status.signal_status").alias("signal_status"),
+        whole_number(F.col("_j.traffic_volume")).alias("traffic_volume"),
+        number(F.col("_j.avg_vehicle_speed")).alias("avg_vehicle_speed"),
+        *[whole_number(F.col("_j.vehicle_breakdown"), f"$.{c}").alias(c) for c in ("cars", "trucks", "bikes")],
+        F.try_variant_get("_j.weather", "$.condition", "string").alias("weather_condition"),
+        number(F.col("_j.weather"), "$.temperature").alias("temperature"),
+        number(F.col("_j.weather"), "$.humidity").alias("humidity"),
+        F.try_variant_get("_j.road_status", "$.accident_reported", "boolean").alias("accident_reported"),
+        F.try_variant_get("_j.road_status", "$.signal_status", "string").alias("signal_status"),
         reason.alias("reason"),
     )
     # Filters on ``reason`` would otherwise be pushed below this projection with

@@ -37,7 +37,7 @@ def parse_features(features: DataFrame) -> DataFrame:
     point = F.from_json(text, POINT)
     line = F.from_json(text, LINE)
     lines = F.from_json(text, LINES)
-    parsed_lines = (F.when(kind == "LineString", F.array(line))
+    parsed_lines = (F.when(kind == "LineString", F.when(line.isNotNull(), F.array(line)))
                     .when(kind.isin("MultiLineString", "Polygon"), lines))
     n_lines = (F.when(kind == "Point", F.when(point.isNotNull(), F.lit(0)))
                .otherwise(F.size(parsed_lines)))
