@@ -8,7 +8,7 @@ the newest status per sensor, partitioning and data checks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.status import status_colour, status_text
@@ -189,3 +189,20 @@ def hourly_label_mix(windows: DataFrame) -> DataFrame:
     return (windows.groupBy(F.date_trunc("hour", "window_time").alias("hour"), "label")
             .agg(F.count(F.lit(1)).alias("windows"),
                  F.countDistinct("sensor_id").alias("sensors")))
+
+
+def sensor_window_trend(windows: DataFrame) -> DataFrame:
+    """Per sensor and hour: the share of each label, and its change from the hour directly before."""
+    names = {0: "free", 1: "normal", 2: "congested"}
+    shares = [F.avg((F.col("label") == label).cast("double")).alias(f"{n}_share") for label, n in names.items()]
+    hourly = (windows.groupBy("sensor_id", F.date_trunc("hour", "window_time").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("windows"), *shares))
+    order = Window.partitionBy("sensor_id").orderBy("hour")       # one row per hour
+    adjacent = F.lag("hour").over(order) == F.col("hour") - F.expr("INTERVAL 1 HOUR")
+    return hourly.select("*", *[F.when(adjacent, F.col(f"{n}_share") - F.lag(f"{n}_share").over(order))
+                                .alias(f"{n}_change") for n in names.values()])
+
+
+def published_windows(parsed: DataFrame) -> DataFrame:
+    """(sensor_id, window_end) of the windows with at least one message that carries a class."""
+    return parsed.filter(F.col("label").isin(0, 1, 2)).select("sensor_id", "window_end").distinct()

@@ -10,12 +10,12 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from roadpulse.functions.status import BLUE, status_colour
-from roadpulse.operators.ordered import id_bucket, running_total
+from roadpulse.operators.ordered import id_bucket, previous_row, running_total, time_bucket
 
 POINT = "array<double>"
 LINE = "array<array<double>>"
@@ -189,3 +189,18 @@ def road_congestion_ranking(windows: DataFrame, roads: DataFrame, top: int = 10)
 
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "id", "name", "windows", "congested", "share")
+
+
+def road_status_history(labelled_predictions: DataFrame, roads: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Per road: the intervals in which its messages carried one label, in order."""
+    of_roads = labelled_predictions.join(roads.select("id"), F.col("sensor_id") == F.col("id"))
+    order = ["broker_time", "msg_offset", "topic_partition"]
+    known = previous_row(of_roads, ["id"], order, time_bucket(F.col("broker_time"), bucket_s), ["label"])
+    begins = (F.col("prev_label").isNull() | (F.col("prev_label") != F.col("label"))).cast("bigint")
+    numbered = running_total(known.withColumn("begins", begins), ["id"], order,
+                             time_bucket(F.col("broker_time"), bucket_s), F.col("begins"), "interval_no")
+    intervals = numbered.groupBy("id", "interval_no").agg(
+        F.first("label").alias("label"), F.min("broker_time").alias("valid_from"), F.count(F.lit(1)).alias("messages"))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("interval_no"))
+    return intervals.select("id", "interval_no", "label", status_colour(F.col("label")).alias("colour"),
+                            "valid_from", following.alias("valid_to"), "messages")

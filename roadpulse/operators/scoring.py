@@ -167,3 +167,21 @@ def fit_scaler(readings: DataFrame) -> DataFrame:
                               .alias("scale"))
                      for i in range(len(FEATURES))])
     return stats.select(F.inline(rows))
+
+
+def feature_drift(readings: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Per hour and feature: usable and missing values, and how far mean and spread are from the scaler's.
+
+    ``scaler`` holds feature_pos, feature, mean and scale.
+    """
+    hour = F.date_trunc("hour", "reading_time").alias("hour")
+    values = [F.col(f).cast("double") for f in FEATURES]
+    usable = [F.when(~F.isnan(v), v) for v in values]
+    hourly = readings.groupBy(hour).agg(F.count(F.lit(1)).alias("n"), *[
+        F.struct(F.lit(i).alias("feature_pos"), F.count(v).alias("used"), F.avg(v).alias("mean_used"),
+                 F.stddev_pop(v).alias("spread")).alias(f"f{i}") for i, v in enumerate(usable)])
+    each = hourly.select("hour", "n", F.inline(F.array(*[f"f{i}" for i in range(len(FEATURES))])))
+    scale = F.when(F.col("scale") == 0, 1.0).otherwise(F.col("scale"))
+    return each.join(scaler, "feature_pos").select(
+        "hour", "feature_pos", "feature", "used", (F.col("n") - F.col("used")).alias("missing"),
+        ((F.col("mean_used") - F.col("mean")) / scale).alias("mean_shift"), (F.col("spread") / scale).alias("spread_ratio"))

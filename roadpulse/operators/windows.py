@@ -21,6 +21,7 @@ from roadpulse.functions.times import epoch_millis_text, format_message_time
 WINDOW_SECONDS = 28
 SLOTS = 5
 MIN_ROWS = 3
+SHARES = 16
 WINDOW_KEY = ["sensor_id", "window_start"]
 FEATURES = ["traffic_volume", "avg_vehicle_speed", "cars", "trucks", "bikes"]
 
@@ -37,27 +38,42 @@ def assign_windows(readings: DataFrame, seconds: int = WINDOW_SECONDS,
 
 def windowed_readings(readings: DataFrame, seconds: int = WINDOW_SECONDS,
                       time_col: str = "reading_time") -> DataFrame:
-    """Readings with their window, one row per landed record, clustered by window.
+    """Readings with their window, one row per landed record.
 
-    ``readings`` may still hold landed copies; they are removed after the single
-    exchange on (sensor_id, window_start), which copies always share.
+    ``readings`` may still hold landed copies; copies have one offset.  Rows are
+    spread by window and ``share``, a few bits of the offset, so that a window
+    with very many records is dealt to several tasks.
     """
     return (assign_windows(readings, seconds, time_col)
-            .repartition(*WINDOW_KEY)
-            .dropDuplicates([*WINDOW_KEY, "topic_partition", "msg_offset"]))
+            .withColumn("share", F.pmod(F.col("msg_offset"), F.lit(SHARES)))
+            .repartition(*WINDOW_KEY, "share")
+            .dropDuplicates([*WINDOW_KEY, "share", "topic_partition", "msg_offset"]))
 
 
-def _newest_first(time_col: str = "reading_time"):
-    return Window.partitionBy(*WINDOW_KEY).orderBy(
+def _newest_first(time_col: str, *key: str):
+    return Window.partitionBy(*WINDOW_KEY, *key).orderBy(
         F.col(time_col).desc(), F.col("topic_partition").desc(), F.col("msg_offset").desc())
 
 
-def ranked_windows(windowed: DataFrame, time_col: str = "reading_time") -> DataFrame:
-    """Add rank_from_newest (1 = newest) and n_raw (records in the window)."""
+def ranked_windows(windowed: DataFrame, time_col: str = "reading_time", newest: int | None = SLOTS) -> DataFrame:
+    """The ``newest`` records of each window (or all, if None) with rank_from_newest (1 = newest)
+    and n_raw, the number of records in the window.
+
+    Each share of a window is cut to its newest records before the shares meet.
+    """
+    if newest:
+        order = _newest_first(time_col, "share")
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        windowed = (windowed.withColumn("rank_in_share", F.row_number().over(order))
+                    .withColumn("n_share", F.count(F.lit(1)).over(whole)).filter(F.col("rank_in_share") <= newest))
+        records = F.when(F.col("rank_in_share") == 1, F.col("n_share")).otherwise(0)
+    else:
+        records = F.lit(1)
     order = _newest_first(time_col)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (windowed.withColumn("rank_from_newest", F.row_number().over(order))
-            .withColumn("n_raw", F.count(F.lit(1)).over(whole)))
+    ranked = (windowed.withColumn("rank_from_newest", F.row_number().over(order))
+              .withColumn("n_raw", F.sum(records.cast("bigint")).over(whole)).drop("share", "rank_in_share", "n_share"))
+    return ranked.filter(F.col("rank_from_newest") <= newest) if newest else ranked
 
 
 def window_counts(windowed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def prediction_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def road_features(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.ROAD_FEATURES)
+    return tables.read_table_if_there(spark, base, tables.ROAD_FEATURES)
 
 
 def window_model(spark: SparkSession, base: str) -> WindowModel:

@@ -69,6 +69,11 @@ def hourly_label_mix(spark: SparkSession, base: str) -> DataFrame:
     return pr.hourly_label_mix(pr.prediction_windows(parsed_predictions(spark, base)))
 
 
+def sensor_window_trend(spark: SparkSession, base: str) -> DataFrame:
+    """How the shares of each sensor's predicted labels move from hour to hour."""
+    return pr.sensor_window_trend(pr.prediction_windows(parsed_predictions(spark, base)))
+
+
 # DuckDB statements stating what the jobs above return; tests compare each with its job.
 
 LATEST_SENSOR_STATUS_SQL = f"""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.operators import predictions as pr
 from roadpulse.operators import roads as rs
@@ -10,6 +13,8 @@ from roadpulse.plans.common import road_features
 from roadpulse.plans.predictions import parsed_predictions
 from roadpulse.plans.sql_common import PREDICTIONS_CTE, ROADS_CTE
 
+log = logging.getLogger(__name__)
+
 
 def parsed_features(spark: SparkSession, base: str) -> DataFrame:
     return rs.parse_features(road_features(spark, base))
@@ -57,9 +62,15 @@ def road_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def road_status_map(spark: SparkSession, base: str) -> DataFrame:
-    """Every road coloured by its sensor's newest labelled prediction."""
-    latest = pr.latest_status(parsed_predictions(spark, base))
-    return rs.road_map(latest, merged_roads(spark, base))
+    """Every road coloured by its sensor's newest labelled prediction.
+
+    The number of sensors without a road is logged.  If the road features can't
+    be read, the map is empty.
+    """
+    latest = pr.latest_status(parsed_predictions(spark, base)).persist()      # one row per sensor
+    roads = merged_roads(spark, base)
+    log.info("%d sensors have no road", latest.join(roads, F.col("sensor_id") == F.col("id"), "left_anti").count())
+    return rs.road_map(latest, roads)
 
 
 def unmatched_sensors(spark: SparkSession, base: str) -> DataFrame:
@@ -67,6 +78,11 @@ def unmatched_sensors(spark: SparkSession, base: str) -> DataFrame:
     return rs.unmatched_sensors(parsed_predictions(spark, base), merged_roads(spark, base))
 
 
+def road_status_history(spark: SparkSession, base: str) -> DataFrame:
+    """From when to when each road showed which status."""
+    return rs.road_status_history(pr.labelled(parsed_predictions(spark, base)), merged_roads(spark, base))
+
+
 def road_label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Labelled predictions per road and label."""
     labelled = pr.labelled(parsed_predictions(spark, base))

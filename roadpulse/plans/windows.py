@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,14 @@ from roadpulse.operators import readings as rd
 from roadpulse.operators import scoring as sc
 from roadpulse.operators import telemetry_lines as tl
 from roadpulse.operators import windows as win
-from roadpulse.plans.common import (scaler, telemetry_lines, telemetry_topic, topic_ranked,
+from roadpulse.plans.common import (prediction_topic, scaler, telemetry_lines, telemetry_topic, topic_ranked,
                                     topic_windows, window_model)
-from roadpulse.sources import tables
 from roadpulse.plans.sql_common import VALID_READINGS_CTE, WINDOW_END_TEXT
+from roadpulse.session import scratch_path
+from roadpulse.sinks.topic import TopicTarget, keyed, write_keyed
+from roadpulse.sources import tables
+
+log = logging.getLogger(__name__)
 
 
 def _end_text(col: str = "window_end"):
@@ -30,7 +36,7 @@ def window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def window_collect(spark: SparkSession, base: str) -> DataFrame:
     """Every window's records in reading-time order."""
-    return win.window_collect(topic_ranked(spark, base))
+    return win.window_collect(win.ranked_windows(topic_windows(spark, base), newest=None))
 
 
 def window_last(spark: SparkSession, base: str) -> DataFrame:
@@ -162,6 +168,68 @@ def telemetry_csv_window_predictions(spark: SparkSession, base: str) -> DataFram
                          F.col("volume").cast("int").alias("volume"))
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each hour's readings have moved from the stored standardisation."""
+    readings = rd.valid_readings(telemetry_topic(spark, base))
+    return sc.feature_drift(readings, tables.read_table(spark, base, tables.SCALER_PARAMS))
+
+
+def model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Labels of every scored window under the stored and a retrained classifier.
+
+    A missing or malformed parameter of either ends the job before it scores;
+    the number of windows per pair of labels is logged.
+    """
+    candidate = sc.load_window_model(spark, tables.read_table(spark, base, tables.CANDIDATE_PARAMS))
+    stored = window_model(spark, base)
+    known = scaler(spark, base)
+    windows = pr.scored_windows(win.window_matrices(topic_ranked(spark, base)), stored, known)
+    both = windows.withColumn("candidate", sc.score_column(candidate, sc.scale_features(F.col("features"), known)))
+    compared = both.select(
+        "sensor_id", _end_text(), F.col("label").alias("stored_label"), F.col("candidate.label").alias("candidate_label"),
+        F.greatest("p0", "p1", "p2").alias("stored_p"),
+        F.greatest("candidate.p0", "candidate.p1", "candidate.p2").alias("candidate_p"))
+    path = scratch_path(spark, "model-comparison")
+    compared.write.parquet(path)
+    compared = spark.read.parquet(path)
+    for pair in compared.groupBy("stored_label", "candidate_label").count().collect():
+        log.info("stored %s, candidate %s: %s windows", *pair)
+    return compared
+
+
+def prediction_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of the windows whose prediction never reached the topic, also written in the topic's form."""
+    due = window_predictions(spark, base)
+    published = pr.published_windows(pr.parse_predictions(prediction_topic(spark, base)))
+    path = scratch_path(spark, "backfill")
+    due.join(published, ["sensor_id", "window_end"], "left_anti").select(*pr.MESSAGE_FIELDS).write.parquet(path)
+    missing = spark.read.parquet(path)
+    messages = missing.withColumn("msg", pr.prediction_message(missing))
+    write_keyed(keyed(messages, "sensor_id", "msg"), TopicTarget(folder=f"{path}-topic"))
+    return missing
+
+
+def late_record_effect(spark: SparkSession, base: str, allowance_s: float = 30.0) -> DataFrame:
+    """Windows whose label differs without the records that landed later than the allowance."""
+    model, known = window_model(spark, base), scaler(spark, base)
+    readings = rd.valid_readings(telemetry_topic(spark, base), dedupe=False)
+    late = rd.delay_seconds(F.col("broker_time"), F.col("reading_time")) > allowance_s
+    all_records = win.windowed_readings(readings.withColumn("late", late))
+    counts = all_records.groupBy("sensor_id", "window_start", "window_end").agg(
+        F.count_if(~F.col("late")).alias("on_time_records"), F.count_if("late").alias("late_records"))
+
+    def labels(records: DataFrame, name: str) -> DataFrame:
+        scored = pr.scored_windows(win.window_matrices(win.ranked_windows(records)), model, known)
+        return scored.select("sensor_id", "window_start", F.col("label").alias(name))
+
+    key = ["sensor_id", "window_start"]
+    touched = counts.filter("late_records > 0")          # others can't differ
+    joined = (touched.join(labels(all_records.filter(~F.col("late")), "on_time_label"), key, "left")
+              .join(labels(all_records, "full_label"), key, "left"))
+    return joined.filter(~F.col("on_time_label").eqNullSafe(F.col("full_label"))).select(
+        "sensor_id", _end_text(), "on_time_label", "full_label", "on_time_records", "late_records")
+
+
 # DuckDB statements stating what the jobs above return; tests compare each with its job.
 
 WINDOW_COUNTS_SQL = f"""
