@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -76,7 +77,7 @@ class BytePairCodec:
         self._store("merges", pa.table({"first_id": first, "second_id": second, "merged": merged}))
         self._store("vocabulary", pieces)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.words = WordCache(self.merge_words)
+        self.words = WordCache(self.merge_words, limit=600_000)
 
     def _store(self, name: str, table: pa.Table) -> None:
         self.db.register("arriving", table)
@@ -120,6 +121,12 @@ class BytePairCodec:
         return [b"".join(parts) for parts in out]
 
 
+@lru_cache(maxsize=1)
+def worker_codec(rank_file: bytes) -> BytePairCodec:
+    """One codec per Python worker, as every new database would hold on to memory of its own."""
+    return BytePairCodec(rank_file)
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """Contents of a rank file; by default the multilingual one under TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
@@ -132,7 +139,8 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
     Null and empty texts have no ids.  Special-token strings in a text are text.
     """
     def per_task():
-        codec = BytePairCodec(rank_file)
+        codec = worker_codec(rank_file)
+        codec.words.clear()
         return lambda texts: {"ids": codec.encode(texts)}
 
     return map_text(docs, "ids binary", per_task, keep, as_bytes=False)
@@ -141,7 +149,8 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
 def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``encoded`` and the decoded bytes of its ``ids`` (binary ``decoded``)."""
     def per_task():
-        codec = BytePairCodec(rank_file)
+        codec = worker_codec(rank_file)
+        codec.words.clear()
         return lambda ids: {"decoded": codec.decode(ids)}
 
     return map_text(encoded, "decoded binary", per_task, keep, column="ids")
@@ -150,7 +159,8 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> D
 def round_trip(docs: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs``, the token ids of the whole text and the bytes that they decode to, in one pass."""
     def per_task():
-        codec = BytePairCodec(rank_file)
+        codec = worker_codec(rank_file)
+        codec.words.clear()
         both = lambda ids: {"ids": ids, "decoded": codec.decode(ids)}
         return lambda texts: both(codec.encode(texts))
 

@@ -42,7 +42,7 @@ class _Places(dict):
     """The hashed feature of every token, kept up to a bound."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         self[token] = place = VARIETY + zlib.crc32(token.encode()) % (WIDTH - VARIETY)
         return place
@@ -128,20 +128,25 @@ def _regress(texts: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return weights
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, keep: list[str]) -> DataFrame:
+def domain_posteriors(docs: DataFrame, model: DomainModel, keep: list[str],
+                      moves: list[np.ndarray] | None = None) -> DataFrame:
     """Columns ``keep`` of ``docs`` with n_tokens and posteriors (one number per domain).
 
-    Null and empty texts have no tokens and the domains' usual probabilities.
+    With ``moves`` (see ``rates_after``) also the rate.  Null and empty texts have
+    no tokens and the domains' usual probabilities.
     """
     def per_task():
         places = _Places()
 
         def judge(texts):
             found = [features(t, places) for t in texts]
-            return {"n_tokens": [n for _, n in found], "posteriors": list(model.posteriors([f for f, _ in found]))}
+            posteriors = model.posteriors([f for f, _ in found])
+            rates = {} if moves is None else {"rate": rates_after(moves, posteriors)}
+            return {"n_tokens": [n for _, n in found], "posteriors": list(posteriors)} | rates
         return judge
 
-    return map_text(docs, "n_tokens bigint, posteriors array<double>", per_task, keep, as_bytes=False)
+    outputs = "n_tokens bigint, posteriors array<double>" + ("" if moves is None else ", rate double")
+    return map_text(docs, outputs, per_task, keep, as_bytes=False)
 
 
 def rates_after(moves: list[np.ndarray], posteriors: np.ndarray) -> np.ndarray:
