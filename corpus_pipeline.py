@@ -62,8 +62,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = source_mixing.fit_domain_model(
         source_mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels")), list(targets))
     judged = materialize(source_mixing.domain_posteriors(docs, model, []))
-    steps = source_mixing.fit_rates(judged, list(targets.values()))
-    rated = source_mixing.with_rates(source_mixing.domain_posteriors(docs, model, COLUMNS), steps)
+    moves = source_mixing.fit_rates(judged, list(targets.values()))
+    rated = source_mixing.domain_posteriors(docs, model, COLUMNS, moves)
     times = rated.select(*COLUMNS, source_mixing.copies("rate", "doc_id").alias("times")).filter("times > 0")
     return times.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "times"))).select(COLUMNS)
 
