@@ -62,28 +62,37 @@ FROM (SELECT doc, piece FROM tokens JOIN vocabulary USING (id) ORDER BY pos) GRO
 """
 
 
+@lru_cache(maxsize=1)
+def vocabulary(rank_file: bytes) -> tuple[duckdb.DuckDBPyConnection, np.ndarray]:
+    """A database with the merges and the vocabulary of a ``.tiktoken`` file, and the id of every byte.
+
+    There is one per Python worker, as every new database would hold on to memory of its own.
+    """
+    ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
+    merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
+              for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+    first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges))
+    tables = {
+        "merges": pa.table({"first_id": first, "second_id": second, "merged": merged}),
+        # one character per byte, as text aggregates in order where binary values do not
+        "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}),
+    }
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+    for name, table in tables.items():
+        db.register("arriving", table)
+        db.execute(f"CREATE TABLE {name} AS FROM arriving")
+        db.unregister("arriving")
+    return db, np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+
+
 class BytePairCodec:
     """Merges words and decodes ids with the ranks of one ``.tiktoken`` file."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
-        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
-                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges))
-        # one character per byte, as text aggregates in order where binary values do not
-        pieces = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        self._store("merges", pa.table({"first_id": first, "second_id": second, "merged": merged}))
-        self._store("vocabulary", pieces)
+        self.db, self.byte_ids = vocabulary(rank_file)
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.words = WordCache(self.merge_words, limit=600_000)
 
-    def _store(self, name: str, table: pa.Table) -> None:
-        self.db.register("arriving", table)
-        self.db.execute(f"CREATE TABLE {name} AS FROM arriving")
-        self.db.unregister("arriving")
-
     def merge_words(self, words: list[str]):
         """The ids of each word, as binary."""
         for at in range(0, len(words), WORDS_PER_QUERY):
@@ -121,12 +130,6 @@ class BytePairCodec:
         return [b"".join(parts) for parts in out]
 
 
-@lru_cache(maxsize=1)
-def worker_codec(rank_file: bytes) -> BytePairCodec:
-    """One codec per Python worker, as every new database would hold on to memory of its own."""
-    return BytePairCodec(rank_file)
-
-
 def read_ranks(path: str | None = None) -> bytes:
     """Contents of a rank file; by default the multilingual one under TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
@@ -139,8 +142,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
     Null and empty texts have no ids.  Special-token strings in a text are text.
     """
     def per_task():
-        codec = worker_codec(rank_file)
-        codec.words.clear()
+        codec = BytePairCodec(rank_file)
         return lambda texts: {"ids": codec.encode(texts)}
 
     return map_text(docs, "ids binary", per_task, keep, as_bytes=False)
@@ -149,8 +151,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep: list[str]) -> Data
 def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``encoded`` and the decoded bytes of its ``ids`` (binary ``decoded``)."""
     def per_task():
-        codec = worker_codec(rank_file)
-        codec.words.clear()
+        codec = BytePairCodec(rank_file)
         return lambda ids: {"decoded": codec.decode(ids)}
 
     return map_text(encoded, "decoded binary", per_task, keep, column="ids")
@@ -159,8 +160,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, keep: list[str]) -> D
 def round_trip(docs: DataFrame, rank_file: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs``, the token ids of the whole text and the bytes that they decode to, in one pass."""
     def per_task():
-        codec = worker_codec(rank_file)
-        codec.words.clear()
+        codec = BytePairCodec(rank_file)
         both = lambda ids: {"ids": ids, "decoded": codec.decode(ids)}
         return lambda texts: both(codec.encode(texts))
 
