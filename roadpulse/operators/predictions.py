@@ -15,7 +15,7 @@ from roadpulse.functions.status import status_colour, status_text
 from roadpulse.functions.times import (date_partition, epoch_millis_text, format_message_time,
                                        millis_text_to_time)
 from roadpulse.operators.ordered import previous_row, time_bucket
-from roadpulse.operators.readings import distinct_records, json_object, variant_time
+from roadpulse.operators.readings import delay_seconds, distinct_records, json_object, variant_time
 from roadpulse.operators.scoring import WindowModel, scale_features, score_column
 from roadpulse.operators.windows import bad_feature_count
 

@@ -32,6 +32,13 @@ def test_window_trend(spark):
                    (2, 0.0, 0.5, 0.0, None, None, None)]
 
 
+def test_prediction_latency(spark):
+    rows = [("a", 10, 12.5), ("a", 10, 20.0), ("b", None, 3.0), ("", 1, 2.0)]
+    table = spark.createDataFrame(rows, "sensor_id string, t long, landed double").select(
+        "sensor_id", F.timestamp_seconds("t").alias("window_time"), F.timestamp_seconds("landed").alias("broker_time"))
+    assert [tuple(r) for r in pr.prediction_latency(table).collect()] == [("a", 2, 2.5, 6.25, 10.0)]
+
+
 def test_road_history(spark):
     rows = [("r", t, o, label) for o, (t, label) in enumerate([(0, 0), (5, 0), (4000, 2), (4000, 2), (9000, 0), (9001, 7)])]
     table = spark.createDataFrame([*rows, ("no road", 1, 9, 1)], "sensor_id string, t long, msg_offset long, label int").select(
