@@ -50,7 +50,7 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.id_bytes = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.between = self.library.token_to_id(BETWEEN)
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, limit=600_000)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         encode = lambda text: np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
