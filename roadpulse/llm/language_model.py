@@ -35,7 +35,7 @@ EDGE = SIDE * SIDE - 1   # stands before and after each text
 HIDDEN = 24
 SHIFTS = (-2, -1, 1, 2)
 ROUNDS = 2
-EVERY = 16               # in each round, one word of so many is learned from
+EVERY = 2                # in each round, one word of so many is learned from; over all rounds, every word
 BATCH = 256
 RATE = 0.2
 MERGED = 32

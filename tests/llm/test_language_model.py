@@ -33,7 +33,7 @@ def test_order_and_neighbours_matter(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_words int").repartition(3)
     numbered = lm.number_words(docs, lm.frequent_words(docs), ["doc_id"]).cache()
     learned = numbered.filter("doc_id < 1000")
-    got = lm.score_texts(numbered, lm.train(learned, rounds=3, every=2), ["doc_id"]).collect()
+    got = lm.score_texts(numbered, lm.train(learned), ["doc_id"]).collect()
     assert len(got) == len(rows)
     by_id = {r.doc_id: r for r in got}
     assert [by_id[i].n_words for i in (0, 1000, 1001, 1002, 1003, 1005, None)] == [300, 0, 0, 0, 1, 200_000, 2]
