@@ -8,7 +8,9 @@ foreign text.
 Words are numbered by their frequency over the whole corpus.  The most frequent
 ones have numbers of their own, the others share the last ones by a hash.  A
 number is predicted in two steps, its row and then its column in a square table,
-so a word costs two small softmaxes and the probabilities still sum to one.
+so a word costs two small softmaxes and the probabilities still sum to one.  A
+rare word gets only its share of its number's probability, by how often it stands
+in the corpus.
 
 Training is spread over the tasks that hold the documents: in each round every
 task starts from the same weights, learns from its own documents, and the
@@ -64,7 +66,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def frequent_words(docs: DataFrame, size: int = EDGE - RARE) -> list[str]:
     """The ``size`` most frequent words of the corpus, ties in order of the word."""
-    return [r.word for r in word_counts(docs).orderBy(F.desc("n"), "word").limit(size).collect()]
+    return most_frequent(word_counts(docs), size)
+
+
+def most_frequent(counts: DataFrame, size: int = EDGE - RARE) -> list[str]:
+    """The ``size`` most frequent words of ``counts`` (word, n), ties in order of the word."""
+    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 class WordNumbers(dict):
@@ -83,12 +90,30 @@ class WordNumbers(dict):
 
 
 def number_words(docs: DataFrame, frequent: list[str], keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``docs`` and the word numbers of the text (binary ``ids``, 16 bits each)."""
+    """Columns ``keep`` of ``docs``, the word numbers of the text (binary ``ids``, 16 bits each) and its ``rare`` words."""
     def per_task():
         numbers = WordNumbers(frequent)
-        return lambda texts: {"ids": [np.array([numbers[w] for w in (t or "").split()], "<u2").tobytes() for t in texts]}
 
-    return map_text(docs, "ids binary", per_task, keep, as_bytes=False)
+        def number(texts):
+            words = [(t or "").split() for t in texts]
+            return {"ids": [np.array([numbers[w] for w in ws], "<u2").tobytes() for ws in words],
+                    "rare": pa.array([[w for w in ws if w not in numbers.frequent] for ws in words], pa.list_(pa.string()))}
+        return number
+
+    return map_text(docs, "ids binary, rare array<string>", per_task, keep, as_bytes=False)
+
+
+def rare_shares(numbered: DataFrame, counts: DataFrame, frequent: list[str]) -> DataFrame:
+    """(row, log_share): for each row with rare words, the sum of the logs of their shares of their numbers.
+
+    ``numbered`` holds row and rare, ``counts`` word and n of the whole corpus.
+    """
+    known = counts.sparkSession.createDataFrame([(w,) for w in frequent], "word string")
+    rare = counts.join(F.broadcast(known), "word", "left_anti").withColumn("number", F.crc32(F.encode("word", "UTF-8")) % RARE)
+    totals = rare.groupBy("number").agg(F.sum("n").alias("total"))
+    shares = rare.join(F.broadcast(totals), "number").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+    words = numbered.select("row", F.explode("rare").alias("word"))
+    return words.join(shares, "word").groupBy("row").agg(F.sum("log_share").alias("log_share"))
 
 
 class WindowNetwork:
@@ -229,8 +254,18 @@ def score_texts(numbered: DataFrame, packed: bytes, keep: list[str]) -> DataFram
     return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
+def text_likelihoods(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_words, log_likelihood, mean_log_likelihood) of ``docs``, under a network trained on all of them."""
+    counts = materialize(word_counts(docs))
+    frequent = most_frequent(counts)
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    numbered = materialize(number_words(rows, frequent, ["doc_id", "row"]))
+    scored = score_texts(numbered, train(numbered), ["doc_id", "row"])
+    total = F.col("log_likelihood") + F.coalesce("log_share", F.lit(0.0))
+    return scored.join(rare_shares(numbered, counts, frequent), "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("mean_log_likelihood"))
+
+
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Words and masked pseudo-likelihood of every document, under a network trained on all of them."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
-    numbered = materialize(number_words(docs, frequent_words(docs), ["doc_id"]))
-    return score_texts(numbered, train(numbered), ["doc_id"])
+    return text_likelihoods(read_table(spark, base, "documents").select("doc_id", "text"))

@@ -45,10 +45,25 @@ def test_order_and_neighbours_matter(spark):
     assert by_id[1006].mean_log_likelihood < mean - 0.5   # which a mixed text lacks
 
 
+def test_random_strings_score_below_ordinary_text(spark):
+    rng = random.Random(6)
+    vocabulary = [f"word{i}" for i in range(20_000)]
+    weights = [1 / (i + 10) for i in range(len(vocabulary))]
+    rows = [(i, " ".join(rng.choices(vocabulary, weights, k=200))) for i in range(600)]
+    garbled = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9))      # made up for the test
+    rows += [(1000 + i, " ".join(garbled() for _ in range(200))) for i in range(20)] + [(None, None), (0, rows[0][1])]
+    got = lm.text_likelihoods(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(got) == len(rows)
+    means = {r.doc_id: r.mean_log_likelihood for r in got}
+    assert means[None] is None
+    assert max(means[1000 + i] for i in range(20)) < min(means[i] for i in range(600))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     numbered = lm.number_words(docs, lm.frequent_words(docs), ["doc_id"])
     assert lm.score_texts(numbered, lm.train(numbered), ["doc_id"]).count() == 0
+    assert lm.text_likelihoods(docs).count() == 0
 
 
 def test_average_of_many_weights(spark):
