@@ -44,7 +44,9 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{3,4}){2}(?![0-9])",
 }
-SIGNS = {"email": "@|[(\\[]at[)\\]]", "ip": "[0-9]\\.|\\[\\.\\]", "card": "[0-9]{4}", "phone": "[0-9]{3}"}
+#: What a text must hold for the patterns of a kind to be tried; each strict pattern implies its sign.
+STRICT_SIGNS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){11}", "phone": "\\+[0-9]"}
+LOOSE_SIGNS = {"email": "@|[(\\[]at[)\\]]", "ip": "[0-9]\\.|\\[\\.\\]", "card": "[0-9]{4}", "phone": "[0-9]{3}"}
 CUES = {"email": "mail|contact|write", "ip": "ip|address|host|server", "card": "card|visa|pay", "phone": "phone|tel|call|fax"}
 BEFORE = 24
 #: What describes a candidate, and how many values each number has.
@@ -130,14 +132,13 @@ def find_candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     spans = {}
     for kind, place in zip(KINDS, range(len(KINDS))):
-        may = text.rlike(SIGNS[kind])
         none = lambda kinds: F.lit([]).cast(f"array<struct<{kinds}>>")
         right = F.filter(_located(text, STRICT[kind]), lambda s: _valid(kind, s["found"]))
         named = F.transform(right, lambda s: F.struct(s["start"], F.lit(place).alias("kind"), s["end"]))
-        spans[f"strict_{kind}"] = F.when(may, named).otherwise(none("start:int,kind:int,end:int"))
+        spans[f"strict_{kind}"] = F.when(text.rlike(STRICT_SIGNS[kind]), named).otherwise(none("start:int,kind:int,end:int"))
         described = F.transform(_located(text, LOOSE[kind]), lambda s: F.struct(
             s["start"], F.lit(place).alias("kind"), s["end"], _description(text, kind, s).alias("code")))
-        spans[f"loose_{kind}"] = F.when(may, described).otherwise(none("start:int,kind:int,end:int,code:int"))
+        spans[f"loose_{kind}"] = F.when(text.rlike(LOOSE_SIGNS[kind]), described).otherwise(none("start:int,kind:int,end:int,code:int"))
     found = docs.select(*keep, *[c.alias(n) for n, c in spans.items()])
     joined = found.select(*keep, F.array_sort(F.concat(*[f"strict_{k}" for k in KINDS])).alias("strict"),
                           F.concat(*[f"loose_{k}" for k in KINDS]).alias("candidates"))

@@ -44,6 +44,15 @@ def test_strict_spans_equal_plain_expressions(spark):
     assert [len(got[i]) for i in range(3002, len(texts))] == [0, 0, 0, 0, 0, 25_000]
 
 
+def test_numbers_in_short_groups_are_found_alone_in_a_text(spark):
+    texts = ["+33 1 23 45 67 89", "378 282 246 310 005", "37 82 82 24 63 10 00 5", "3-7-8-2-8-2-2-4-6-3-1-0-0-0-5"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.strict] for r in pd.find_candidates(docs, ["doc_id"]).collect()}
+    phone, card = pd.KINDS.index("phone"), pd.KINDS.index("card")
+    assert got == {0: [(0, phone, 17)], 1: [(0, card, 19)], 2: [(0, card, 22)], 3: [(0, card, 29)]}
+    assert got == {i: plain_spans(t) for i, t in enumerate(texts)}
+
+
 def test_candidates_that_look_like_confirmed_ones_are_found(spark):
     rng = random.Random(2)
     number = lambda: f"+1 ({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
