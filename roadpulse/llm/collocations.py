@@ -28,7 +28,7 @@ from roadpulse.llm.tables import materialize, read_table
 SUPPORT = 100
 MAX_WORDS = 5
 TOP = 2000
-SHARD_BYTES = 24 << 20          # a longer text is one shard
+SHARD_BYTES = 16 << 20          # a longer text is one shard
 BLOCK_PHRASES = 4_000_000       # 32 MB of phrase numbers for every task
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_LANGUAGE = "und"
@@ -73,15 +73,20 @@ class Shard:
         """
         self.flat = flat = np.concatenate([*self.parts, np.zeros(max_words + 1, np.int32)])
         self.parts = []
-        hashes = np.array([xxhash.xxh64_intdigest(b"\0".join(name)) for name in self.names], np.uint64)
-        at = np.flatnonzero(flat)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(b"\0".join(name)) for name in self.names), np.uint64, len(self.names))
+        at = np.flatnonzero(flat).astype(np.int32)
         local, number = flat[at].astype(np.int64), hashes[flat[at]]
         for length in range(1, max_words + 1):
-            _, first, inverse, counts = np.unique(local, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(local)                   # brings equal phrases together
+            local, at, number = local[order], at[order], number[order]
+            del order
+            first = np.flatnonzero(np.diff(local, prepend=-1))
+            counts = np.diff(first, append=len(local))
             chosen, longer = choose(counts, number[first])
             yield length, at[first[chosen]], number[first[chosen]], counts[chosen]
-            more = longer[inverse] & (flat[at + length] > 0)
-            at, local, number = at[more], inverse[more], number[more]
+            more = np.repeat(longer, counts) & (flat[at + length] > 0)
+            local = np.repeat(np.arange(len(first)), counts)[more]
+            at, number = at[more], number[more]
             following = flat[at + length]
             local = local * len(self.names) + following
             number = number * FACTOR + hashes[following]
