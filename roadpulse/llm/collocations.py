@@ -8,6 +8,10 @@ phrase.  A shard that doesn't name a phrase holds fewer of it than its own
 threshold, which bounds the phrase's total from above; phrases whose bound is
 under the support go.  All others are then counted exactly in all texts.
 
+With very many shards a share of the support is less than one, and every phrase
+would be named.  So words and pairs are counted in full first, and only phrases
+whose pairs are all frequent are mined.
+
 Phrases travel as 64-bit numbers until the last count, which groups them by their
 words, so equal numbers of different phrases can't change a result.
 """
@@ -68,8 +72,8 @@ class Shard:
     def phrases(self, choose: Callable, max_words: int) -> Iterator[tuple]:
         """(length, place of one, number, count) of the chosen phrases, as arrays per length.
 
-        ``choose`` takes counts and numbers and says which phrases to return, and
-        which ones may begin a longer phrase.
+        ``choose`` takes counts, numbers and their length and says which phrases to
+        return, and which ones a longer phrase may hold.
         """
         self.flat = flat = np.concatenate([*self.parts, np.zeros(max_words + 1, np.int32)])
         self.parts = []
@@ -82,9 +86,13 @@ class Shard:
             del order
             first = np.flatnonzero(np.diff(local, prepend=-1))
             counts = np.diff(first, append=len(local))
-            chosen, longer = choose(counts, number[first])
+            chosen, longer = choose(counts, number[first], length)
             yield length, at[first[chosen]], number[first[chosen]], counts[chosen]
-            more = np.repeat(longer, counts) & (flat[at + length] > 0)
+            more = np.repeat(longer, counts)
+            if length == 2:
+                pairs = np.zeros(len(flat), bool)
+                pairs[at[more]] = True
+            more &= pairs[at + length - 1] if length > 1 else flat[at + length] > 0
             local = np.repeat(np.arange(len(first)), counts)[more]
             at, number = at[more], number[more]
             following = flat[at + length]
@@ -111,22 +119,48 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     yield shard
 
 
+def _among(known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which numbers are in the sorted array ``known``."""
+    numbers = numbers.view(np.int64)
+    return known[np.minimum(np.searchsorted(known, numbers), len(known) - 1)] == numbers if len(known) else numbers != numbers
+
+
+def _sorted_numbers(phrases: DataFrame):
+    """All numbers of a table that was checked to be small, for every task."""
+    return phrases.sparkSession.sparkContext.broadcast(np.sort(phrases.toPandas()["number"].to_numpy(np.int64)))
+
+
 def possible_phrases(texts: DataFrame, support: int, max_words: int) -> DataFrame:
     """(number) of every phrase of ``texts`` (lang, text) that may occur ``support`` times."""
+    short = _mined(texts, support, 1, min(2, max_words), None)
+    if max_words <= 2:
+        return short
+    known = _sorted_numbers(short) if short.count() <= BLOCK_PHRASES else None      # without it, shards name more
+    return short.union(_mined(texts, support, 3, max_words, known))
+
+
+def _mined(texts: DataFrame, support: int, least_words: int, max_words: int, known) -> DataFrame:
+    """Possible phrases of a range of lengths; all shorter ones in them are among ``known``, if that is given."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            least = max(1, -(-support * shard.size // total))
+            least = 1 if least_words == 1 else max(1, -(-support * shard.size // total))
             yield pa.RecordBatch.from_pydict({"number": pa.array([None], pa.int64()), "surplus": pa.array([1 - least], pa.int64())})
-            frequent = lambda counts, _: (counts >= least,) * 2
+
+            def frequent(counts: np.ndarray, numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+                enough = counts >= least
+                if length >= least_words:
+                    return enough, enough
+                return np.zeros(len(counts), bool), enough if known is None else _among(known.value, numbers)
+
             for _, _, numbers, counts in shard.phrases(frequent, max_words):
                 yield pa.RecordBatch.from_pydict({"number": numbers.view(np.int64), "surplus": counts + (1 - least)})
 
     found = texts.mapInArrow(mine, "number long, surplus long")
-    known = materialize(found.groupBy("number").agg(F.sum("surplus").alias("surplus")))
-    missed = -(known.filter("number is null").agg(F.sum("surplus")).first()[0] or 0)
-    return known.filter(F.col("number").isNotNull() & (F.col("surplus") + missed >= support)).select("number")
+    sums = materialize(found.groupBy("number").agg(F.sum("surplus").alias("surplus")))
+    missed = -(sums.filter("number is null").agg(F.sum("surplus")).first()[0] or 0)
+    return materialize(sums.filter(F.col("number").isNotNull() & (F.col("surplus") + missed >= support)).select("number"))
 
 
 def phrase_counts(docs: DataFrame, support: int = SUPPORT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -135,12 +169,11 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, max_words: int = MAX_
     The row with no words holds the number of all words of its language.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    possible = materialize(possible_phrases(texts, support, max_words))
+    possible = possible_phrases(texts, support, max_words)
     blocks = -(-possible.count() // BLOCK_PHRASES)
     parts = []
     for block in range(blocks):
-        of_block = possible.filter(F.pmod(F.hash("number"), F.lit(blocks)) == block).toPandas()["number"]
-        wanted = texts.sparkSession.sparkContext.broadcast(np.sort(of_block.to_numpy(np.int64)))
+        wanted = _sorted_numbers(possible.filter(F.pmod(F.hash("number"), F.lit(blocks)) == block))
         parts.append(texts.mapInArrow(_counter(wanted, max_words, blocks == 1, block == 0), "lang string, phrase string, words int, a long"))
     if not parts:
         return texts.sparkSession.createDataFrame([], "lang string, phrase string, words int, a long")
@@ -150,10 +183,8 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, max_words: int = MAX_
 
 def _counter(wanted, max_words: int, complete: bool, totals: bool) -> Callable:
     """Task that counts the phrases with these numbers; ``complete`` if they hold all beginnings of each phrase."""
-    def choose(counts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, numbers = wanted.value, numbers.view(np.int64)
-        place = np.minimum(np.searchsorted(known, numbers), len(known) - 1)
-        chosen = known[place] == numbers
+    def choose(counts: np.ndarray, numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        chosen = _among(wanted.value, numbers)
         return chosen, chosen if complete else np.ones(len(counts), bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
