@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +34,10 @@ def write_replay_units(lines: DataFrame, units_root: str) -> None:
      .write.mode("errorifexists").parquet(units_root))
 
 
-def _records_and_rejects(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _records_and_rejects(units: DataFrame, sent_at: Column | None) -> tuple[DataFrame, DataFrame]:
     converted = tl.convert_lines(units)
     shaped = tl.stamp_sent_time(tl.shape_readings(converted.filter(F.col("reason").isNull()),
-                                                  keep=("batch_no",)))
+                                                  keep=("batch_no",)), sent_at)
     records = shaped.select("batch_no", "line_id", F.col("sensor_id").alias("msg_key"),
                             "traffic_volume", F.to_json(tl.reading_record(shaped)).alias("msg_value"))
     rejects = converted.filter(F.col("reason").isNotNull()).select("batch_no", "line_id", "reason")
@@ -46,9 +46,12 @@ def _records_and_rejects(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_replay(spark: SparkSession, units_root: str, out_root: str,
                  units_per_trigger: int = 1, trigger_seconds: int | None = None,
-                 ) -> tuple[StreamingQuery, dict]:
+                 sent_at: Column | None = None) -> tuple[StreamingQuery, dict]:
     """Start the replay; records go to ``out_root/records``, rejects to ``out_root/rejects``.
 
+    Records carry the job's clock as their sending time, or ``sent_at``, which may
+    use ``batch_no``.
+
     Returns the query and a progress dict whose ``done`` turns true at the
     first trigger past the last send batch.
     """
@@ -64,7 +67,7 @@ def start_replay(spark: SparkSession, units_root: str, out_root: str,
         if units.isEmpty():
             progress["done"] = True
             return
-        records, rejects = _records_and_rejects(units)
+        records, rejects = _records_and_rejects(units, sent_at)
         for name, out in (("records", records), ("rejects", rejects)):
             (out.sortWithinPartitions("batch_no", "line_id").write.mode("overwrite")
              .parquet(f"{out_root}/{name}/trigger={trigger_id}"))
@@ -78,10 +81,11 @@ def start_replay(spark: SparkSession, units_root: str, out_root: str,
 
 
 def run_replay(spark: SparkSession, units_root: str, out_root: str,
-               units_per_trigger: int = 1, trigger_seconds: int | None = None) -> None:
+               units_per_trigger: int = 1, trigger_seconds: int | None = None,
+               sent_at: Column | None = None) -> None:
     """Replay every send batch, then stop the stream."""
     query, progress = start_replay(spark, units_root, out_root, units_per_trigger,
-                                   trigger_seconds)
+                                   trigger_seconds, sent_at)
     try:
         while not progress["done"]:
             if query.exception() is not None:
