@@ -161,6 +161,17 @@ def road_map(latest: DataFrame, roads: DataFrame) -> DataFrame:
                     F.coalesce(status_colour(F.col("label")), F.lit(BLUE)).alias("colour")))
 
 
+def road_layer(parsed: DataFrame, roads: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every road with its newest label, colour and all its lines in feature order."""
+    own = F.struct("feature_no", F.coalesce("lines", F.array().cast(LINES)).alias("lines"))
+    lines = named_features(parsed).groupBy("name").agg(F.array_sort(F.collect_list(own)).alias("own")).select(
+        "name", F.flatten(F.transform("own", lambda f: f["lines"])).alias("coordinates"))
+    labels = latest.select(F.col("sensor_id").alias("id"), "label")
+    return roads.join(lines, "name").join(labels, "id", "left").select(
+        "id", "ordinal", "name", "total_length", "label",
+        F.coalesce(status_colour(F.col("label")), F.lit(BLUE)).alias("colour"), "coordinates")
+
+
 def unmatched_sensors(parsed_predictions: DataFrame, roads: DataFrame) -> DataFrame:
     """Sensors with prediction records whose id matches no road, with their record count."""
     per_sensor = (parsed_predictions.filter(F.col("sensor_id") != "")

@@ -12,6 +12,8 @@ from roadpulse.operators import roads as rs
 from roadpulse.plans.common import road_features
 from roadpulse.plans.predictions import parsed_predictions
 from roadpulse.plans.sql_common import PREDICTIONS_CTE, ROADS_CTE
+from roadpulse.session import scratch_path
+from roadpulse.sources.geojson import read_road_features, write_features
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +75,20 @@ def road_status_map(spark: SparkSession, base: str) -> DataFrame:
     return rs.road_map(latest, roads)
 
 
+def road_map_layer(spark: SparkSession, base: str, geojson: str, out: str | None = None, files: int | None = None) -> DataFrame:
+    """The segments of a GeoJSON file merged into coloured roads, also written as a GeoJSON layer to ``out``."""
+    parsed = rs.parse_features(read_road_features(spark, geojson))
+    layer = rs.road_layer(parsed, rs.dissolve_roads(parsed), pr.latest_status(parsed_predictions(spark, base)))
+    path = scratch_path(spark, "road-layer")
+    layer.write.parquet(path)
+    layer = spark.read.parquet(path)
+    properties = F.struct("name", "id", "total_length", "label", "colour").alias("properties")
+    geometry = F.struct(F.lit("MultiLineString").alias("type"), "coordinates").alias("geometry")
+    feature = F.to_json(F.struct(F.lit("Feature").alias("type"), properties, geometry), {"ignoreNullFields": "false"})
+    write_features(layer, F.col("ordinal"), feature, out or scratch_path(spark, "road-layer-geojson"), files)
+    return layer.drop("ordinal")
+
+
 def unmatched_sensors(spark: SparkSession, base: str) -> DataFrame:
     """Sensors whose id matches no road."""
     return rs.unmatched_sensors(parsed_predictions(spark, base), merged_roads(spark, base))
