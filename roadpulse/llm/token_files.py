@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,12 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, as they share most words; its cache is bounded."""
+    return WordTokenizer(definition)
+
+
 def shuffle_planes(ids: np.ndarray, id_bytes: int) -> list[bytes]:
     """The compressed byte planes of a block, lowest byte first."""
     planes = np.ascontiguousarray(ids.astype(f"<u{id_bytes}").view(np.uint8).reshape(-1, id_bytes).T)
@@ -100,7 +107,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                .sortWithinPartitions("doc_id", "text").select(F.spark_partition_id().alias("part"), "doc_id", "text"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         part, block, place = 0, 0, 0
         waiting, held, names, lengths = [], 0, [], []
 
@@ -118,8 +125,10 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                 part = some.column(0)[0].as_py()
                 for name, ids in zip(some.column(1).to_pylist(), tokenizer.encode(some.column(2).to_pylist())):
                     ids = np.append(ids, np.uint32(end_id))
-                    names, lengths = names + [name], lengths + [len(ids)]
-                    waiting, held = waiting + [ids], held + len(ids)
+                    names.append(name)
+                    lengths.append(len(ids))
+                    waiting.append(ids)
+                    held += len(ids)
                     if held >= block_ids:
                         flat = np.concatenate(waiting)
                         while len(flat) >= block_ids:
