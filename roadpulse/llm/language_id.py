@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import map_text, read_table
@@ -90,7 +90,7 @@ def fit_language_model(labelled: DataFrame, train_rows: int = TRAIN_ROWS,
                        landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit on ``labelled`` (doc_id, text, lang).
 
-    At most ``train_rows`` rows, spread evenly over the languages and chosen by
+    About ``train_rows`` rows, spread evenly over the languages and chosen by
     a hash of their id, are used (20 per language if there are very many).
     Each comes to the driver as a bit set of fixed size, however long its text.
     Rows without a language, a text or a letter are ignored.
@@ -100,10 +100,9 @@ def fit_language_model(labelled: DataFrame, train_rows: int = TRAIN_ROWS,
     if not languages:
         return LanguageModel([], np.zeros((WIDTH, 0), np.float32))
     share = max(20, train_rows // len(languages))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= share).select("doc_id").distinct())
-    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    counts = usable.groupBy("lang").agg((share / F.count(F.lit(1))).alias("part"))        # one row for each language
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("part") * (1 << 30)
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(counts), "lang").filter(drawn)
 
     def per_task():
         def pack(texts):
