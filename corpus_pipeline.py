@@ -35,17 +35,22 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked, the one with the smallest id stays.
 
-    Of rows with one id, one stays, too; rows without an id all do.
+    Rows of one id and text count as one; those of one id but other texts are
+    judged apart.  Rows without an id all stay.
     """
-    groups = simhash.near_duplicates(docs)
-    copies = materialize(groups.filter("doc_id <> component_id").select("doc_id").distinct())
+    hashed = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash"))
+    groups = simhash.near_duplicates(hashed, keep=("text_hash",))
+    copies = materialize(groups.filter("doc_id <> component_id").select("doc_id", "text_hash").distinct())
     row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("row")
-    left = docs.select(*COLUMNS, row).join(copies, "doc_id", "left_anti")
-    return left.dropDuplicates(["doc_id", "row"]).select(COLUMNS)
+    left = hashed.select("*", row).join(copies, ["doc_id", "text_hash"], "left_anti")
+    return left.dropDuplicates(["doc_id", "text_hash", "row"]).select(COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the kind of each e-mail or IP address, card or telephone number in its place."""
+    """Put the kind of each e-mail or IP address, card or telephone number in its place.
+
+    Null and empty texts stay as they are.
+    """
     found = materialize(personal_data.find_candidates(docs, []).select("loose"))
     spans = personal_data.personal_spans(personal_data.accepted_descriptions(found))
     clean = personal_data.find_candidates(docs, COLUMNS).withColumn("spans", spans)
@@ -57,6 +62,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out documents so that the tokens of good, poor and toxic text meet their targets.
 
     How often a document stands in the result is its rate, rounded up or down by a hash of its id.
+    Null and empty texts have no tokens, so they move no total.
     """
     targets = source_mixing.TARGETS
     model = source_mixing.fit_domain_model(
@@ -69,9 +75,14 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers, with their number."""
-    encoded = byte_bpe.encode_documents(docs, byte_bpe.read_ranks(), ["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    """Token ids of every document, as little-endian unsigned 32-bit integers, with their number.
+
+    The ids are decoded again, and the digest of the resulting bytes stands beside
+    them.  Null and empty texts have no ids.
+    """
+    encoded = byte_bpe.round_trip(docs, byte_bpe.read_ranks(), ["doc_id", "lang", "source"])
+    return encoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

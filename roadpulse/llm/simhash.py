@@ -52,12 +52,12 @@ def text_fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) ->
     return int(packed.view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, *keep, fp) of every document."""
     def per_task():
         return lambda texts: {"fp": np.array([text_fingerprint(t, shingle_words) for t in texts], np.int64)}
 
-    return map_text(docs, "fp bigint", per_task, keep=["doc_id"])
+    return map_text(docs, "fp bigint", per_task, keep=["doc_id", *keep])
 
 
 def _ball(radius: int) -> list[int]:
@@ -79,22 +79,22 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) per document of ``docs`` (doc_id, text).
+                    max_bits: int = MAX_BITS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, *keep, fp, component_id) per document of ``docs`` (doc_id, text, *keep).
 
     ``component_id`` is the smallest doc_id that a chain of links reaches, the
     document itself included.  Null and wordless texts have fingerprint 0 and
     link like any other.  Repeated rows stay; rows without an id are left out,
     as no link could name them.  Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs.filter("doc_id is not null"), shingle_words))
+    prints = materialize(fingerprints(docs.filter("doc_id is not null"), shingle_words, keep))
     classes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(fingerprint_links(classes.select("fp"), max_bits))
     rooted = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = materialize(rooted.join(smallest, "root").select("fp", "component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(named, "fp").select("doc_id", *keep, "fp", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,7 @@ from roadpulse.llm.tables import map_text, materialize, read_table
 
 TARGETS = {"good": 0.9, "poor": 0.07, "toxic": 0.03}
 TRAIN_ROWS = 4000
-LEAST_DOCS = 25          # a feature in fewer training texts is not learned from
+LEAST_DOCS = 5           # a feature in fewer training texts is not learned from
 WIDTH = 1 << 18
 VARIETY = 16             # of them, features for the share of distinct tokens
 RIDGE = 1e-5
@@ -101,31 +101,47 @@ def fit_domain_model(labelled: DataFrame, domains: list[str], train_rows: int =
         column = np.full(WIDTH, -1)
         column[used] = np.arange(len(used))
         truth = np.array([[r.domain == d for d in domains] for r in rows], np.float32)
-        texts = np.zeros((len(rows), len(used) + 1), np.float32)
-        for text, of_text in zip(texts, found):
-            at = column[of_text]
-            text[at[at >= 0]] = 1 / np.sqrt(max(1, len(of_text)))
-        middle = texts.mean(0)
-        texts -= middle
-        texts[:, -1] = 0.3
-        fitted = _regress(texts, truth)
-        weights[used] = fitted[:-1]
-        bias = 0.3 * fitted[-1] - middle[:-1] @ fitted[:-1]
+        fitted, usual = _regress(_SparseTexts(found, column, len(used)), truth)
+        weights[used], bias = fitted, usual
     return DomainModel(domains, weights, bias)
 
 
-def _regress(texts: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Weights of a softmax regression, by accelerated gradient descent."""
-    probe = np.ones(texts.shape[1], np.float32)
+class _SparseTexts:
+    """Texts as rows of centred feature values, of which only those present are stored, and a constant column."""
+
+    CONSTANT = 0.3
+
+    def __init__(self, found: list[np.ndarray], column: np.ndarray, width: int):
+        at = column[np.concatenate(found)]
+        text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        value = np.repeat([1 / np.sqrt(max(1, len(f))) for f in found], [len(f) for f in found])
+        self.at, self.text, self.value = at[at >= 0], text[at >= 0], value[at >= 0]
+        self.size, self.width = len(found), width
+        self.middle = np.bincount(self.at, self.value, width) / self.size
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """A row for each text; the last row of ``weights`` belongs to the constant."""
+        each = [np.bincount(self.text, self.value * w[self.at], self.size) for w in weights[:-1].T]
+        return np.stack(each, 1) - self.middle @ weights[:-1] + self.CONSTANT * weights[-1]
+
+    def back(self, sums: np.ndarray) -> np.ndarray:
+        """A row for each feature, and one for the constant."""
+        each = [np.bincount(self.at, self.value * s[self.text], self.width) - self.middle * s.sum() for s in sums.T]
+        return np.vstack([np.stack(each, 1), self.CONSTANT * sums.sum(0)])
+
+
+def _regress(texts: _SparseTexts, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias of a softmax regression, by accelerated gradient descent."""
+    probe = np.ones((texts.width + 1, 1))
     for _ in range(20):
-        probe = texts.T @ (texts @ (probe / np.linalg.norm(probe)))
-    curve = float(np.linalg.norm(probe)) / len(texts) / 2 + RIDGE
-    weights = before = np.zeros((texts.shape[1], truth.shape[1]), np.float32)
+        probe = texts.back(texts.times(probe / np.linalg.norm(probe)))
+    curve = float(np.linalg.norm(probe)) / texts.size / 2 + RIDGE
+    weights = before = np.zeros((texts.width + 1, truth.shape[1]))
     for step in range(FIT_STEPS):
         ahead = weights + step / (step + 3) * (weights - before)
-        slope = texts.T @ (softmax(texts @ ahead) - truth) / len(texts) + RIDGE * ahead
+        slope = texts.back(softmax(texts.times(ahead)) - truth) / texts.size + RIDGE * ahead
         before, weights = weights, ahead - slope / curve
-    return weights
+    return weights[:-1], texts.CONSTANT * weights[-1] - texts.middle @ weights[:-1]
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel, keep: list[str],

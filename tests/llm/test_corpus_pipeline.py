@@ -1,5 +1,6 @@
 """All stages of the corpus pipeline on a small corpus. Texts, addresses and labels are made up for the test."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -46,9 +47,17 @@ def test_stages(spark, tmp_path):
     codec = byte_bpe.BytePairCodec(byte_bpe.read_ranks())
     assert all(codec.decode([bytes(r.ids)])[0].decode() == texts[r.doc_id] for r in kept["token_ids"])
     assert all(r.n_tokens == len(np.frombuffer(r.ids, "<u4")) for r in kept["token_ids"])
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in kept["token_ids"])
     assert cp.run(spark, str(tmp_path)).count() == len(kept["token_ids"])
 
 
+def test_unique_text_under_a_repeated_id_stays(spark):
+    rows = corpus()[:9]
+    docs = spark.createDataFrame([*rows, (8, rows[2][1], "en", "s0", 1), rows[5]], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = cp.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [r[:2] for r in rows]
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
