@@ -32,7 +32,8 @@ from roadpulse.llm.tables import materialize, read_table
 SUPPORT = 100
 MAX_WORDS = 5
 TOP = 2000
-SHARD_BYTES = 16 << 20          # a longer text is one shard
+SHARD_BYTES = 8 << 20           # a longer text is one shard
+BATCH_ROWS = 1 << 17
 BLOCK_PHRASES = 4_000_000       # 32 MB of phrase numbers for every task
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_LANGUAGE = "und"
@@ -57,6 +58,11 @@ class Shard:
     """Texts as word numbers, and the phrases in them."""
 
     def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        """Let go of all texts, before the next shard is read."""
+        self.flat = np.zeros(0, np.int32)
         self.names: list = [(b"", b"")]
         self.words: dict[str, _Words] = {}
         self.parts: list[np.ndarray] = []
@@ -155,7 +161,9 @@ def _mined(texts: DataFrame, support: int, least_words: int, max_words: int, kno
                 return np.zeros(len(counts), bool), enough if known is None else _among(known.value, numbers)
 
             for _, _, numbers, counts in shard.phrases(frequent, max_words):
-                yield pa.RecordBatch.from_pydict({"number": numbers.view(np.int64), "surplus": counts + (1 - least)})
+                found = pa.RecordBatch.from_pydict({"number": numbers.view(np.int64), "surplus": counts + (1 - least)})
+                yield from (found.slice(at, BATCH_ROWS) for at in range(0, len(found), BATCH_ROWS))
+            shard.clear()
 
     found = texts.mapInArrow(mine, "number long, surplus long")
     sums = materialize(found.groupBy("number").agg(F.sum("surplus").alias("surplus")))
@@ -196,6 +204,7 @@ def _counter(wanted, max_words: int, complete: bool, totals: bool) -> Callable:
                 of_word = np.bincount(shard.flat, minlength=len(shard.names))
                 for lang, words in shard.words.items():
                     rows.append((lang, "", 0, int(of_word[[n for n in words.values() if n]].sum())))
+            shard.clear()
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], names=["lang", "phrase", "words", "a"])

@@ -31,7 +31,7 @@ def plain_collocations(rows, support, top):
             for rank, (score, a, phrase, left, right, n) in enumerate(sorted(of_lang)[:top], 1)]
 
 
-@pytest.mark.parametrize("shard_bytes, block", [(16 << 20, 4_000_000), (300, 4_000_000), (1, 40)])
+@pytest.mark.parametrize("shard_bytes, block", [(8 << 20, 4_000_000), (300, 4_000_000), (1, 40)])
 def test_equals_count_of_all_phrases(spark, monkeypatch, shard_bytes, block):
     monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(collocations, "BLOCK_PHRASES", block)
