@@ -2,11 +2,11 @@
 
 A task cuts its texts into shards of a fixed size.  A phrase that occurs
 ``support`` times in all must occur at least in proportion in some shard, so each
-shard is mined completely at its share of the support, longer phrases from
+shard is mined completely at half its share of the support, longer phrases from
 frequent shorter ones.  The union of what shards found holds every frequent
 phrase.  A shard that doesn't name a phrase holds fewer of it than its own
 threshold, which bounds the phrase's total from above; phrases whose bound is
-under the support go.  All others are then counted exactly in all texts.
+under the support go, so that half of it is known of all that stay.  All others are then counted exactly in all texts.
 
 With very many shards a share of the support is less than one, and every phrase
 would be named.  So words and pairs are counted in full first, and only phrases
@@ -151,7 +151,7 @@ def _mined(texts: DataFrame, support: int, least_words: int, max_words: int, kno
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            least = 1 if least_words == 1 else max(1, -(-support * shard.size // total))
+            least = 1 if least_words == 1 else max(1, support * shard.size // (2 * total))
             yield pa.RecordBatch.from_pydict({"number": pa.array([None], pa.int64()), "surplus": pa.array([1 - least], pa.int64())})
 
             def frequent(counts: np.ndarray, numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
