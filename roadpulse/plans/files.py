@@ -4,22 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.times import date_partition
 from roadpulse.operators import predictions as pr
 from roadpulse.plans.common import prediction_topic
 from roadpulse.session import scratch_path
 from roadpulse.sinks import files as fs
+from roadpulse.sinks.rolling import MAX_BYTES, MAX_MINUTES, rolled_files, write_rolled_json
+from roadpulse.sources.tables import PREDICTION_TOPIC
+from roadpulse.sources.topics import stream_by_arrival
+from roadpulse.streaming.windows import await_all
 
 READBACK_SCHEMA = ("topic_partition int, msg_offset bigint, sensor_id string, "
                    "window_end string, label int")
 
 
-def _dated_records(spark: SparkSession, base: str) -> DataFrame:
-    parsed = pr.parse_predictions(prediction_topic(spark, base))
+def _dated(landed: DataFrame, *more: str) -> DataFrame:
+    """Complete messages of a landed prediction topic with their date and the columns ``more``."""
     y, m, d = date_partition(F.col("message_time"))
-    return parsed.select("topic_partition", "msg_offset", "sensor_id", "window_end", "label",
-                         y.alias("y"), m.alias("m"), d.alias("d"))
+    return pr.parse_predictions(landed).select("topic_partition", "msg_offset", "sensor_id", "window_end", "label", *more,
+                                               y.alias("y"), m.alias("m"), d.alias("d"))
+
+
+def _dated_records(spark: SparkSession, base: str) -> DataFrame:
+    return _dated(prediction_topic(spark, base))
 
 
 def write_dated_predictions(records: DataFrame, root: str, files_per_partition: int = 1) -> None:
@@ -62,3 +71,33 @@ def prediction_file_compaction(spark: SparkSession, base: str, target_files: int
     if changed:
         raise RuntimeError(f"compaction changed the rows of {changed} partitions")
     return after.select(*fs.DATE_COLUMNS, "rows", "files")
+
+
+def roll_prediction_files(landed: DataFrame, root: str, max_bytes: int = MAX_BYTES, minutes: int = MAX_MINUTES,
+                          until_stopped: bool = False) -> StreamingQuery:
+    """Start writing a stream of landed predictions to files below ``root`` that close by size and age.
+
+    Messages without a date go to ``root/quarantine``.  With ``until_stopped``
+    the job goes on and closes its files every ``minutes``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = _dated(batch, "prediction", "timestamp", "broker_time").persist()
+        try:
+            write_rolled_json(records.filter("y is not null"), f"{root}/files", batch_id, max_bytes, minutes)
+            records.filter("y is null").write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        finally:
+            records.unpersist()
+
+    every = {"processingTime": f"{minutes} minutes"} if until_stopped else {"availableNow": True}
+    return (landed.writeStream.trigger(**every).option("checkpointLocation", f"{root}/_checkpoint")
+            .foreachBatch(write).start())
+
+
+def prediction_file_rolling(spark: SparkSession, base: str, slice_minutes: int = 120) -> DataFrame:
+    """Per day, the files of a prediction output whose files close by size and age, with their rows and bounds.
+
+    The topic is streamed in the order of arrival, ``slice_minutes`` of broker time a trigger.
+    """
+    root = scratch_path(spark, "rolling")
+    await_all([roll_prediction_files(stream_by_arrival(spark, base, PREDICTION_TOPIC, slice_minutes), root)])
+    return rolled_files(spark, f"{root}/files")

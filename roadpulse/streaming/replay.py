@@ -40,7 +40,7 @@ def _records_and_rejects(units: DataFrame, sent_at: Column | None) -> tuple[Data
                                                   keep=("batch_no",)), sent_at)
     records = shaped.select("batch_no", "line_id", F.col("sensor_id").alias("msg_key"),
                             "traffic_volume", F.to_json(tl.reading_record(shaped)).alias("msg_value"))
-    rejects = converted.filter(F.col("reason").isNotNull()).select("batch_no", "line_id", "reason")
+    rejects = converted.filter(F.col("reason").isNotNull()).select("batch_no", "line_id", "file_name", "reason")
     return records, rejects
 
 
