@@ -9,8 +9,8 @@ threshold, which bounds the phrase's total from above; phrases whose bound is
 under the support go, so that half of it is known of all that stay.  All others are then counted exactly in all texts.
 
 With very many shards a share of the support is less than one, and every phrase
-would be named.  So words are counted in full first, then the pairs of frequent
-words, and only phrases whose pairs are all frequent are mined.
+would be named.  So words and pairs are counted in full first, and only phrases
+whose pairs are all frequent are mined.
 
 Phrases travel as 64-bit numbers until the last count, which groups them by their
 words, so equal numbers of different phrases can't change a result.
@@ -95,10 +95,10 @@ class Shard:
             chosen, longer = choose(counts, number[first], length)
             yield length, at[first[chosen]], number[first[chosen]], counts[chosen]
             more = np.repeat(longer, counts)
-            if length <= 2:                             # words, then pairs, that a longer phrase may hold
-                begins = np.zeros(len(flat), bool)
-                begins[at[more]] = True
-            more &= begins[at + length - (length > 1)]
+            if length == 2:
+                pairs = np.zeros(len(flat), bool)
+                pairs[at[more]] = True
+            more &= pairs[at + length - 1] if length > 1 else flat[at + length] > 0
             local = np.repeat(np.arange(len(first)), counts)[more]
             at, number = at[more], number[more]
             following = flat[at + length]
@@ -138,13 +138,11 @@ def _sorted_numbers(phrases: DataFrame):
 
 def possible_phrases(texts: DataFrame, support: int, max_words: int) -> DataFrame:
     """(number) of every phrase of ``texts`` (lang, text) that may occur ``support`` times."""
-    found = None
-    for least, most in ((1, 1), (2, 2), (3, max_words)):
-        if least <= min(most, max_words):
-            small = found is not None and found.count() <= BLOCK_PHRASES       # if not, shards name more
-            longer = _mined(texts, support, least, min(most, max_words), _sorted_numbers(found) if small else None)
-            found = longer if found is None else found.union(longer)
-    return found
+    short = _mined(texts, support, 1, min(2, max_words), None)
+    if max_words <= 2:
+        return short
+    known = _sorted_numbers(short) if short.count() <= BLOCK_PHRASES else None      # without it, shards name more
+    return short.union(_mined(texts, support, 3, max_words, known))
 
 
 def _mined(texts: DataFrame, support: int, least_words: int, max_words: int, known) -> DataFrame:
@@ -153,7 +151,7 @@ def _mined(texts: DataFrame, support: int, least_words: int, max_words: int, kno
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            least = 1 if max_words <= 2 else max(1, support * shard.size // (2 * total))
+            least = 1 if least_words == 1 else max(1, support * shard.size // (2 * total))
             yield pa.RecordBatch.from_pydict({"number": pa.array([None], pa.int64()), "surplus": pa.array([1 - least], pa.int64())})
 
             def frequent(counts: np.ndarray, numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
