@@ -7,12 +7,8 @@ coordinates as JSON text, positions as [longitude, latitude]).
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from roadpulse.functions.status import BLUE, status_colour
 from roadpulse.operators.ordered import id_bucket, previous_row, running_total, time_bucket
@@ -109,20 +105,18 @@ def road_extent(parsed: DataFrame) -> DataFrame:
     return box.filter(F.col("min_lon").isNotNull())
 
 
-def _two_decimals(value) -> str | None:
-    if value is None or value != value:
-        return None
-    return str(Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
-@F.pandas_udf(StringType())
-def _km_text(metres: pd.Series) -> pd.Series:
-    return (metres / 1000.0).map(_two_decimals, na_action="ignore")
-
-
 def km_text(metres: Column) -> Column:
-    """Kilometres with two decimals, rounded from the exact binary value, halves upward."""
-    return _km_text(metres)
+    """Kilometres with two decimals, rounded from the exact binary value, halves upward.
+
+    Null for null and for values that aren't finite.
+    """
+    km = F.abs(metres / 1000.0)
+    fraction = ((km - F.floor(km)) * 2.0 ** 60).cast("bigint").cast("decimal(20,0)")      # exact from 0.004 on
+    whole_div = lambda a, b: F.call_function("div", a, b)
+    total = F.floor(km) * 100 + whole_div(fraction * 200 + 2 ** 60, F.lit(2 ** 61).cast("decimal(20,0)"))
+    small = F.concat(whole_div(total, F.lit(100)).cast("string"), F.lit("."), F.lpad((total % 100).cast("string"), 2, "0"))
+    text = F.when(km < 1e12, small).when(~F.isnan(km), km.try_cast("decimal(38,2)").cast("string"))
+    return F.concat(F.when(metres < 0, "-").otherwise(""), text)
 
 
 def road_labels(roads: DataFrame) -> DataFrame:
@@ -153,10 +147,14 @@ def road_status(latest: DataFrame, roads: DataFrame) -> DataFrame:
             .select("id", "name", "label", status_colour(F.col("label")).alias("colour")))
 
 
-def road_map(latest: DataFrame, roads: DataFrame) -> DataFrame:
-    """Every road with its sensor's newest label (if any) and colour (blue without one)."""
+def road_map(latest: DataFrame, roads: DataFrame, unmatched: Observation) -> DataFrame:
+    """Every road with its sensor's newest label (if any) and colour (blue without one).
+
+    ``unmatched`` receives the number of ``sensors`` without a road once the map has been computed.
+    """
     labels = latest.select(F.col("sensor_id").alias("id"), "label")
-    return (roads.join(labels, "id", "left")
+    both = roads.join(labels, "id", "full_outer").observe(unmatched, F.count(F.when(F.col("name").isNull(), 1)).alias("sensors"))
+    return (both.filter(F.col("name").isNotNull())
             .select("id", "name", km_text(F.col("total_length")).alias("total_km"), "label",
                     F.coalesce(status_colour(F.col("label")), F.lit(BLUE)).alias("colour")))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import predictions as pr
@@ -66,13 +66,15 @@ def road_status(spark: SparkSession, base: str) -> DataFrame:
 def road_status_map(spark: SparkSession, base: str) -> DataFrame:
     """Every road coloured by its sensor's newest labelled prediction.
 
-    The number of sensors without a road is logged.  If the road features can't
-    be read, the map is empty.
+    The map is stored once in a new folder under the shared one; the number of
+    sensors without a road is taken from the same pass and logged.  If the road
+    features can't be read, the map is empty.
     """
-    latest = pr.latest_status(parsed_predictions(spark, base)).persist()      # one row per sensor
-    roads = merged_roads(spark, base)
-    log.info("%d sensors have no road", latest.join(roads, F.col("sensor_id") == F.col("id"), "left_anti").count())
-    return rs.road_map(latest, roads)
+    unmatched, stored = Observation("unmatched"), scratch_path(spark, "road-map")
+    latest = pr.latest_status(parsed_predictions(spark, base))
+    rs.road_map(latest, merged_roads(spark, base), unmatched).write.parquet(stored)
+    log.info("%d sensors have no road", unmatched.get["sensors"])
+    return spark.read.parquet(stored)
 
 
 def road_map_layer(spark: SparkSession, base: str, geojson: str, out: str | None = None, files: int | None = None) -> DataFrame:
