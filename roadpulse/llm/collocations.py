@@ -35,6 +35,8 @@ TOP = 2000
 SHARD_BYTES = 8 << 20           # a longer text is one shard
 BATCH_ROWS = 1 << 17
 BLOCK_PHRASES = 4_000_000       # 32 MB of phrase numbers for every task
+MERGED_PHRASES = 1 << 20        # counted phrases that a task holds before it passes them on
+COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "a": pa.int64()})
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_LANGUAGE = "und"
 #: A to Z in lower case; tab as a blank; every mark that ends a piece as a full stop.
@@ -196,6 +198,7 @@ def _counter(wanted, max_words: int, complete: bool, totals: bool) -> Callable:
         return chosen, chosen if complete else np.ones(len(counts), bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = COUNTS.empty_table()
         for shard in _shards(batches):
             rows = []
             for length, places, _, counts in shard.phrases(choose, max_words):
@@ -205,9 +208,14 @@ def _counter(wanted, max_words: int, complete: bool, totals: bool) -> Callable:
                 for lang, words in shard.words.items():
                     rows.append((lang, "", 0, int(of_word[[n for n in words.values() if n]].sum())))
             shard.clear()
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], names=["lang", "phrase", "words", "a"])
+            columns = list(zip(*rows)) or [[]] * len(COUNTS)
+            both = pa.concat_tables([merged, pa.table([pa.array(c, t) for c, t in zip(columns, COUNTS.types)], schema=COUNTS)])
+            sums = both.group_by(COUNTS.names[:3], use_threads=False).aggregate([("a", "sum")])
+            merged = sums.select([*COUNTS.names[:3], "a_sum"]).rename_columns(COUNTS.names)
+            if len(merged) > MERGED_PHRASES:
+                yield from merged.to_batches(BATCH_ROWS)
+                merged = COUNTS.empty_table()
+        yield from merged.to_batches(BATCH_ROWS)
 
     return count
 

@@ -35,6 +35,7 @@ def plain_collocations(rows, support, top):
 def test_equals_count_of_all_phrases(spark, monkeypatch, shard_bytes, block):
     monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(collocations, "BLOCK_PHRASES", block)
+    monkeypatch.setattr(collocations, "MERGED_PHRASES", block // 2)
     rng = random.Random(4)
     some = lambda n: "".join(w + rng.choice([" ", " ", "  ", "\t", ", ", ".\n", "\r"]) for w in rng.choices(
         ["new York", "of the", "A", "b", "Ñu", "ñu", "in the middle of it", "x\x00y", " "], k=n))
