@@ -11,8 +11,9 @@ checkpoint records which batches were delivered, so a restarted replay resumes
 after the last committed trigger; a retried trigger overwrites its own output.
 
 Pacing is a parameter: one unit per trigger at a fixed interval replays the
-file as the sender would, many units per trigger replays it as fast as the
-cluster allows.  Valid lines become keyed reading records; invalid lines are
+file as the sender would.  A replay without a pace takes as many units per
+trigger as hold about ``LINES_PER_TRIGGER`` lines, so the number of triggers
+follows from the size of the file and not from how finely its times are cut.  Valid lines become keyed reading records; invalid lines are
 quarantined with the first failing column.
 """
 
@@ -27,6 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.operators import telemetry_lines as tl
 
 
+LINES_PER_TRIGGER = 2_000_000
+
+
 def write_replay_units(lines: DataFrame, units_root: str) -> None:
     """Write every timed line with its send batch number, clustered by batch."""
     batches = tl.replay_batches(lines).drop("reading_time", "batch_text", "batch_size")
@@ -34,6 +38,12 @@ def write_replay_units(lines: DataFrame, units_root: str) -> None:
      .write.mode("errorifexists").parquet(units_root))
 
 
+def units_at_full_speed(spark: SparkSession, units_root: str) -> int:
+    """The number of send batches that hold LINES_PER_TRIGGER lines on average."""
+    lines, last = spark.read.parquet(units_root).agg(F.count(F.lit(1)), F.max("batch_no")).first()
+    return max(1, LINES_PER_TRIGGER * (last + 1) // lines) if lines else 1
+
+
 def _records_and_rejects(units: DataFrame, sent_at: Column | None) -> tuple[DataFrame, DataFrame]:
     converted = tl.convert_lines(units)
     shaped = tl.stamp_sent_time(tl.shape_readings(converted.filter(F.col("reason").isNull()),
@@ -81,9 +91,10 @@ def start_replay(spark: SparkSession, units_root: str, out_root: str,
 
 
 def run_replay(spark: SparkSession, units_root: str, out_root: str,
-               units_per_trigger: int = 1, trigger_seconds: int | None = None,
+               units_per_trigger: int | None = None, trigger_seconds: int | None = None,
                sent_at: Column | None = None) -> None:
-    """Replay every send batch, then stop the stream."""
+    """Replay every send batch, at full speed unless ``units_per_trigger`` is given, then stop the stream."""
+    units_per_trigger = units_per_trigger or units_at_full_speed(spark, units_root)
     query, progress = start_replay(spark, units_root, out_root, units_per_trigger,
                                    trigger_seconds, sent_at)
     try:

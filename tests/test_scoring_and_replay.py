@@ -16,6 +16,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans import streams, telemetry, windows
+from roadpulse.plans.common import telemetry_lines
+from roadpulse.session import scratch_path
+from roadpulse.streaming import replay
 
 
 def _params(base: str) -> dict[str, np.ndarray]:
@@ -83,3 +86,14 @@ def test_replay_stream_delivers_every_valid_line_once(spark, data_root, folder):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_replay_triggers_follow_the_number_of_lines(spark, data_root, monkeypatch):
+    root = scratch_path(spark, "replay-triggers")
+    replay.write_replay_units(telemetry_lines(spark, f"{data_root}/sf0.01"), f"{root}/units")
+    units = spark.read.parquet(f"{root}/units")
+    monkeypatch.setattr(replay, "LINES_PER_TRIGGER", units.count() // 2)
+    replay.run_replay(spark, f"{root}/units", f"{root}/out")
+    sent = [spark.read.parquet(f"{root}/out/{part}") for part in ("records", "rejects")]
+    assert sent[0].select("trigger").distinct().count() in (2, 3)
+    assert sum(part.count() for part in sent) == units.count()
