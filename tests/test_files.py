@@ -8,6 +8,7 @@ import random
 
 from roadpulse.plans import roads, telemetry
 from roadpulse.sources.csv_files import read_numbered_records
+from roadpulse.sources.geojson import read_road_features
 from roadpulse.sources.tables import LINE_FIELDS
 
 
@@ -56,3 +57,21 @@ def test_no_geojson_gives_an_empty_map(spark, smoke_dir, tmp_path):
     assert roads.road_map_layer(spark, smoke_dir, str(tmp_path / "none"), str(tmp_path / "out")).count() == 0
     written = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*")))
     assert json.loads(written) == {"type": "FeatureCollection", "features": []}
+
+
+def test_geojson_with_features_on_lines_is_read_in_parts(spark, tmp_path):
+    features = [{"type": "Feature", "properties": {"name": f"Road {i}", "length": 1.5 * i},
+                 "geometry": {"type": "LineString", "coordinates": [[i, 1.5], [i, 2]]}} for i in range(500)]
+    document = {"type": "FeatureCollection", "features": features}
+    lines = '{"type": "FeatureCollection", "features": [\n' + ",\n".join(map(json.dumps, features)) + "\n]}\n"
+    for name, text in (("lines", lines), ("one", json.dumps(document)), ("indented", json.dumps(document, indent=1))):
+        (tmp_path / f"{name}.geojson").write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        got = {n: read_road_features(spark, str(tmp_path / f"{n}.geojson")) for n in ("lines", "one", "indented")}
+        rows = {n: sorted((r.feature_no, r.properties.name, json.loads(r.geometry.coordinates)) for r in df.collect()) for n, df in got.items()}
+        assert "FileScan text" in got["lines"]._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows["lines"] == rows["one"] == rows["indented"]
+    assert [r[:2] for r in rows["lines"]] == [(i, f"Road {i}") for i in range(500)]
