@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators import scoring
 from roadpulse.plans import streams, telemetry, windows
 from roadpulse.plans.common import telemetry_lines
 from roadpulse.session import scratch_path
@@ -97,3 +99,14 @@ def test_replay_triggers_follow_the_number_of_lines(spark, data_root, monkeypatc
     sent = [spark.read.parquet(f"{root}/out/{part}") for part in ("records", "rejects")]
     assert sent[0].select("trigger").distinct().count() in (2, 3)
     assert sum(part.count() for part in sent) == units.count()
+
+
+def test_scoring_memory_does_not_grow_with_the_windows(data_root):
+    params = _params(f"{data_root}/sf0.001")
+    x = np.random.default_rng(1).normal(size=(8192, 5, 5))
+    tracemalloc.start()
+    probs = scoring.classify_in_parts(params, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert np.allclose(probs, scoring.classify(params, x), atol=1e-12)
