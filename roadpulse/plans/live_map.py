@@ -33,7 +33,7 @@ def sending_time(batch_no: Column, start: str = START, seconds: int = SECONDS_AP
     return F.timestamp_seconds(F.unix_timestamp(F.lit(start)) + batch_no * seconds)
 
 
-def send_readings(spark: SparkSession, base: str, root: str, batches_per_trigger: int) -> str:
+def send_readings(spark: SparkSession, base: str, root: str, batches_per_trigger: int | None) -> str:
     """Replay the telemetry file into ``root`` and return the folder of sent records; invalid lines lie beside it."""
     replay.write_replay_units(telemetry_lines(spark, base), f"{root}/units")
     replay.run_replay(spark, f"{root}/units", f"{root}/sent", batches_per_trigger, sent_at=sending_time(F.col("batch_no")))
@@ -45,7 +45,7 @@ def send_readings(spark: SparkSession, base: str, root: str, batches_per_trigger
     return f"{root}/sent/records"
 
 
-def csv_replay_road_map(spark: SparkSession, base: str, batches_per_trigger: int = 4096) -> DataFrame:
+def csv_replay_road_map(spark: SparkSession, base: str, batches_per_trigger: int | None = None) -> DataFrame:
     """Every road with the label and colour of its sensor's latest window, after a replay of the telemetry file."""
     root = scratch_path(spark, "live-map")
     sent = spark.readStream.schema(f"{SENT_SCHEMA}, trigger string").parquet(send_readings(spark, base, root, batches_per_trigger))
