@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators import predictions as pr
 from roadpulse.operators import scoring
 from roadpulse.plans import streams, telemetry, windows
 from roadpulse.plans.common import telemetry_lines
@@ -110,3 +111,12 @@ def test_scoring_memory_does_not_grow_with_the_windows(data_root):
     tracemalloc.stop()
     assert peak < 100e6
     assert np.allclose(probs, scoring.classify(params, x), atol=1e-12)
+
+
+def test_only_windows_with_late_records_are_scored_for_their_effect(spark, data_root, monkeypatch):
+    scored, score = [], pr.scored_windows
+    monkeypatch.setattr(pr, "scored_windows", lambda m, *a: scored.append(m.count()) or score(m, *a))
+    windows.gru_window_scores(spark, f"{data_root}/sf0.001")
+    windows.late_record_effect(spark, f"{data_root}/sf0.001")
+    every, on_time, full = scored
+    assert max(on_time, full) < every
