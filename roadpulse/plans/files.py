@@ -13,7 +13,7 @@ from roadpulse.session import scratch_path
 from roadpulse.sinks import files as fs
 from roadpulse.sinks.rolling import MAX_BYTES, MAX_MINUTES, rolled_files, write_rolled_json
 from roadpulse.sources.tables import PREDICTION_TOPIC
-from roadpulse.sources.topics import stream_by_arrival
+from roadpulse.sources.topics import stream_slices
 from roadpulse.streaming.windows import await_all
 
 READBACK_SCHEMA = ("topic_partition int, msg_offset bigint, sensor_id string, "
@@ -99,5 +99,5 @@ def prediction_file_rolling(spark: SparkSession, base: str, slice_minutes: int =
     The topic is streamed in the order of arrival, ``slice_minutes`` of broker time a trigger.
     """
     root = scratch_path(spark, "rolling")
-    await_all([roll_prediction_files(stream_by_arrival(spark, base, PREDICTION_TOPIC, slice_minutes), root)])
+    await_all([roll_prediction_files(stream_slices(spark, base, PREDICTION_TOPIC, slice_minutes), root)])
     return rolled_files(spark, f"{root}/files")
