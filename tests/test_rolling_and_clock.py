@@ -6,10 +6,12 @@ import datetime as dt
 import json
 
 from roadpulse.plans import files, streams, telemetry
+from roadpulse.plans.common import scaler, window_model
 from roadpulse.session import scratch_path
 from roadpulse.sinks.rolling import rolled_files
 from roadpulse.sources.topics import read_topic
-from roadpulse.streaming.windows import RECORD_SCHEMA, read_batches
+from roadpulse.streaming.clock_windows import JOB_CLOCK
+from roadpulse.streaming.windows import RECORD_SCHEMA, WindowJob, process_clocked, read_batches
 from tests.compare import assert_same
 
 LANDED = "msg_key string, msg_value string, topic_partition int, msg_offset long, broker_time timestamp"
@@ -72,3 +74,24 @@ def test_clock_closes_each_window_once(spark, smoke_dir, tmp_path):
     windows = read_batches(spark, f"{root}/records", RECORD_SCHEMA).collect()
     assert sorted((r.sensor_id, r.n_raw) for r in windows) == [("A", 40), ("B", 2)]
     assert len({r.batch for r in windows}) == 1 and {int(r.window_end) % 4000 for r in windows} == {0}
+
+
+def test_clocked_window_gathers_all_its_batches_and_survives_a_restart(spark, smoke_dir):
+    root = scratch_path(spark, "clocked-test")
+    schema = f"sensor_id string, reading_time timestamp, topic_partition int, msg_offset long, {JOB_CLOCK} timestamp, " \
+             "traffic_volume int, avg_vehicle_speed double, cars int, trucks int, bikes int"
+    at = lambda second: dt.datetime(1970, 1, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+    start = lambda: WindowJob(root, window_model(spark, smoke_dir), scaler(spark, smoke_dir))
+    job, tick = start(), (None,) * 10
+
+    def take_up(batch, second, offsets):
+        rows = [("A", at(n), 0, n, at(second), n, 30.5, 5, 1, 2) for n in offsets]
+        process_clocked(job, spark.createDataFrame([*rows, tick], schema), batch, 28, second * 1000)
+        return sorted((int(r.window_end), r.n_raw, r.volume, r.batch) for r in read_batches(spark, f"{root}/records", RECORD_SCHEMA).collect())
+
+    assert take_up(0, 1, [1, 2, 3]) == take_up(1, 20, [3, 4]) == [] and not job.all_closed      # 3 landed twice
+    first = (28_000, 4, 4, 2)
+    assert take_up(2, 29, [9]) == [first] and not job.all_closed
+    job = start()
+    assert take_up(2, 29, [9]) == take_up(3, 40, []) == [first]
+    assert take_up(4, 56, []) == [first, (56_000, 1, 9, 4)] and job.all_closed
