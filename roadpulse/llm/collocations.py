@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,19 +44,6 @@ NO_LANGUAGE = "und"
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 
 
-class _Words(dict):
-    """Numbers of one language's words; 0 is the end of a piece."""
-
-    def __init__(self, lang: str, names: list):
-        super().__init__({b".": 0})
-        self.lang, self.names = lang.encode(), names
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.names)
-        self.names.append((self.lang, word))
-        return number
-
-
 class Shard:
     """Texts as word numbers, and the phrases in them."""
 
@@ -65,26 +53,36 @@ class Shard:
     def clear(self) -> None:
         """Let go of all texts, before the next shard is read."""
         self.flat = np.zeros(0, np.int32)
-        self.names: list = [(b"", b"")]
-        self.words: dict[str, _Words] = {}
-        self.parts: list[np.ndarray] = []
+        self.names: list = [(b"", b"")]             # language and word of each number; 0 is the end of a piece
+        self.n_words: dict[str, int] = {}           # of each language
+        self.texts: dict[str, list[bytes]] = {}
         self.size = 0
 
     def add(self, lang: str, text: bytes) -> None:
-        words = self.words.get(lang) or self.words.setdefault(lang, _Words(lang, self.names))
-        found = text.translate(BYTES).replace(b".", b" . ").split()
-        found.append(b".")
-        self.parts.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
+        self.texts.setdefault(lang, []).append(text.translate(BYTES))
         self.size += len(text)
 
+    def _numbered(self) -> Iterator[np.ndarray]:
+        """The word numbers of each language's texts, which are let go of."""
+        while self.texts:
+            lang, texts = self.texts.popitem()
+            line = b".".join([*texts, b""]).replace(b".", b" . ").strip()
+            words = pc.ascii_split_whitespace(pa.array([line], pa.large_binary()).view(pa.large_string())).flatten().dictionary_encode()
+            distinct = words.dictionary.view(pa.large_binary()).to_pylist()
+            numbers = np.arange(len(self.names), len(self.names) + len(distinct), dtype=np.int32)
+            numbers[distinct.index(b".")] = 0
+            self.names += [(lang.encode(), word) for word in distinct]
+            found = numbers[words.indices.to_numpy()]
+            self.n_words[lang] = np.count_nonzero(found)
+            yield found
+
     def phrases(self, choose: Callable, max_words: int) -> Iterator[tuple]:
         """(length, place of one, number, count) of the chosen phrases, as arrays per length.
 
         ``choose`` takes counts, numbers and their length and says which phrases to
         return, and which ones a longer phrase may hold.
         """
-        self.flat = flat = np.concatenate([*self.parts, np.zeros(max_words + 1, np.int32)])
-        self.parts = []
+        self.flat = flat = np.concatenate([*self._numbered(), np.zeros(max_words + 1, np.int32)])
         hashes = np.fromiter((xxhash.xxh64_intdigest(b"\0".join(name)) for name in self.names), np.uint64, len(self.names))
         at = np.flatnonzero(flat).astype(np.int32)
         local, number = flat[at].astype(np.int64), hashes[flat[at]]
@@ -204,9 +202,7 @@ def _counter(wanted, max_words: int, complete: bool, totals: bool) -> Callable:
             for length, places, _, counts in shard.phrases(choose, max_words):
                 rows += [(*shard.name(p, length), length, n) for p, n in zip(places.tolist(), counts.tolist())]
             if totals:
-                of_word = np.bincount(shard.flat, minlength=len(shard.names))
-                for lang, words in shard.words.items():
-                    rows.append((lang, "", 0, int(of_word[[n for n in words.values() if n]].sum())))
+                rows += [(lang, "", 0, n) for lang, n in shard.n_words.items()]
             shard.clear()
             columns = list(zip(*rows)) or [[]] * len(COUNTS)
             both = pa.concat_tables([merged, pa.table([pa.array(c, t) for c, t in zip(columns, COUNTS.types)], schema=COUNTS)])

@@ -47,6 +47,17 @@ def test_equals_count_of_all_phrases(spark, monkeypatch, shard_bytes, block):
     assert len(got) > 40
 
 
+def test_words_of_a_shard():
+    shard = collocations.Shard()
+    for lang, text in [("en", "A b\tb;B"), ("es", "b\u00a0b \u0085 x\0y"), ("en", " b b"), ("xx", " .,. ")]:
+        shard.add(lang, text.encode())
+    every = lambda counts, numbers, length: (counts > 0, counts > 0)
+    found = {(*shard.name(p, length), n) for length, places, _, counts in shard.phrases(every, 2) for p, n in zip(places, counts)}
+    assert found == {("en", "a", 1), ("en", "b", 5), ("en", "a b", 1), ("en", "b b", 2), ("es", "b\u00a0b", 1), ("es", "\u0085", 1),
+                     ("es", "x\0y", 1), ("es", "b\u00a0b \u0085", 1), ("es", "\u0085 x\0y", 1)}
+    assert shard.n_words == {"en": 6, "es": 3, "xx": 0}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([("en", None)], "lang string, text string")
     assert collocations.collocations(docs).collect() == collocations.collocations(docs.limit(0)).collect() == []
